@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from casewise.plans import incident
+from casewise.plans import incident, modelling, prediction_files
 
 JOBS = {
     "load_event_log": incident.event_log,
@@ -29,4 +29,28 @@ JOBS = {
     "approx_attribute_cardinality": incident.approx_attribute_cardinality,
     "exact_median_large": incident.exact_median_large,
     "exploration_report": incident.exploration_report,
+    "validate_prediction_files": prediction_files.validate_prediction_files,
+    "read_predictions": prediction_files.read_predictions,
+    "write_predictions": prediction_files.write_predictions,
+    "binary_metrics": prediction_files.binary_metrics,
+    "prediction_distribution": prediction_files.prediction_distribution,
+    "label_distribution": prediction_files.label_distribution,
+    "distribution_report": prediction_files.distribution_report,
+    "class_distribution": prediction_files.class_distribution,
+    "feature_vocabulary": modelling.feature_vocabulary,
+    "encode_presence": modelling.encode_presence,
+    "encode_numeric": modelling.encode_numeric,
+    "encode_cases_long": modelling.encode_cases_long,
+    "encode_cases": modelling.encode_cases,
+    "stratified_split": modelling.stratified_split,
+    "three_way_split": modelling.three_way_split,
+    "time_ordered_split": modelling.time_ordered_split,
+    "fit_majority": modelling.fit_majority,
+    "predict_majority": modelling.predict_majority,
+    "build_predictions": modelling.build_predictions,
+    "baseline_outcome_job": modelling.baseline_outcome_job,
+    "fit_white_box": modelling.fit_white_box,
+    "fit_black_box": modelling.fit_black_box,
+    "score_model": modelling.score_model,
+    "model_comparison": modelling.model_comparison,
 }
