@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from casewise.plans import incident, modelling, prediction_files
+from casewise.plans import csv_exports, incident, modelling, outcome_rules, prediction_files, xes_logs
 
 JOBS = {
     "load_event_log": incident.event_log,
@@ -53,4 +53,14 @@ JOBS = {
     "fit_black_box": modelling.fit_black_box,
     "score_model": modelling.score_model,
     "model_comparison": modelling.model_comparison,
+    "xes_to_event_log": xes_logs.xes_to_event_log,
+    "xes_schema_discovery": xes_logs.xes_schema_discovery,
+    "parse_timestamps": xes_logs.parse_timestamps,
+    "xes_duration_outcome_labels": xes_logs.xes_duration_outcome_labels,
+    "xes_baseline_outcome_job": xes_logs.xes_baseline_outcome_job,
+    "csv_event_log_ingest": csv_exports.csv_event_log_ingest,
+    "csv_quarantine": csv_exports.csv_quarantine,
+    "csv_duration_outcome_labels": csv_exports.csv_duration_outcome_labels,
+    "validate_outcome_rules": outcome_rules.validate_outcome_rules,
+    "rule_outcome_labels": outcome_rules.rule_outcome_labels,
 }
