@@ -149,9 +149,9 @@ def numeric_long(wide: DataFrame, numeric: Sequence[str], keys: Sequence[str] =
     return wide.select(*keys, F.inline(cells)).where(F.col("value") != 0.0)
 
 
-def encode_cases_long(log: DataFrame, keys: Sequence[str] = (CASE,)) -> DataFrame:
+def encode_cases_long(log: DataFrame, keys: Sequence[str] = (CASE,), exclude: Sequence[str] = ()) -> DataFrame:
     """The feature matrix in long form: one row per non-zero feature value."""
-    categorical, numeric = attribute_kinds(log, exclude=tuple(NOT_FEATURES) + tuple(keys))
+    categorical, numeric = attribute_kinds(log, exclude=tuple(NOT_FEATURES) + tuple(keys) + tuple(exclude))
     presence = encode_presence(log, categorical, keys)
     return presence.unionByName(numeric_long(numeric_stats_wide(log, numeric, keys), numeric, keys))
 
@@ -290,3 +290,44 @@ def sparse_parts(vector_col: str = "features"):
         F.transform(entries, lambda e: e["i"]).alias("indices"),
         F.transform(entries, lambda e: e["x"]).alias("values"),
     )
+
+
+def start_time_features(durations: DataFrame) -> DataFrame:
+    """Hour (0-23), ISO weekday (1 = Monday) and month of each case's start, in UTC."""
+    from casewise.functions.time import utc_hour, utc_month, utc_weekday
+
+    start = F.col("case_start")
+    return durations.select(
+        CASE,
+        utc_hour(start).alias("start_hour"),
+        utc_weekday(start).alias("start_weekday"),
+        utc_month(start).cast("int").alias("start_month"),
+    )
+
+
+def trace_attribute_features(
+    cases: DataFrame, categorical: Sequence[str], numeric: Sequence[str], prefix: str = "case:"
+) -> DataFrame:
+    """Long-form features of one-row-per-case attributes, named with ``prefix``.
+
+    Categorical values give presence features; a numeric value ``v`` gives the
+    six statistics of a single value (``v, v, v, v, 0, 1``), zeros when null.
+    Only non-zero values are returned.
+    """
+    cells = [
+        F.struct(F.concat(F.lit(f"{prefix}{a}="), qcol(a)).alias("feature"),
+                 F.when(qcol(a).isNotNull(), F.lit(1.0)).alias("value"))
+        for a in categorical
+    ]
+    for a in numeric:
+        x = nan_to_null(qcol(a).cast("double"))
+        stats = {"sum": x, "mean": x, "min": x, "max": x, "std": F.lit(0.0), "count": F.when(x.isNotNull(), 1.0)}
+        cells += [
+            F.struct(F.lit(f"{prefix}{a}_{s}").alias("feature"),
+                     F.when(x.isNotNull(), stats[s]).cast("double").alias("value"))
+            for s in NUMERIC_STATS
+        ]
+    return (
+        cases.select(CASE, F.inline(F.array(*cells)))
+        .where(F.col("value").isNotNull() & (F.col("value") != 0.0))
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from casewise.plans import csv_exports, incident, modelling, outcome_rules, prediction_files, xes_logs
+from casewise.plans import case_features, csv_exports, incident, landing, modelling, outcome_rules, prediction_files, prefix_models, xes_logs
 
 JOBS = {
     "load_event_log": incident.event_log,
@@ -63,4 +63,14 @@ JOBS = {
     "csv_duration_outcome_labels": csv_exports.csv_duration_outcome_labels,
     "validate_outcome_rules": outcome_rules.validate_outcome_rules,
     "rule_outcome_labels": outcome_rules.rule_outcome_labels,
+    "case_prefixes": case_features.case_prefixes,
+    "encode_prefixes": case_features.encode_prefixes,
+    "encode_repeat_counts": case_features.encode_repeat_counts,
+    "encode_transitions": case_features.encode_transitions,
+    "encode_time_features": case_features.encode_time_features,
+    "encode_case_attributes": case_features.encode_case_attributes,
+    "prefix_outcome_model": prefix_models.prefix_outcome_model,
+    "metrics_by_prefix_length": prefix_models.metrics_by_prefix_length,
+    "dedupe_event_log": landing.dedupe_event_log,
+    "write_labelled_log": landing.write_labelled_log,
 }
