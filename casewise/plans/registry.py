@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from casewise.plans import case_features, csv_exports, incident, landing, modelling, outcome_rules, prediction_files, prefix_models, xes_logs
+from casewise.plans import case_features, csv_exports, incident, landing, modelling, outcome_rules, prediction_files, prefix_models, streams, xes_logs
 
 JOBS = {
     "load_event_log": incident.event_log,
@@ -73,4 +73,9 @@ JOBS = {
     "metrics_by_prefix_length": prefix_models.metrics_by_prefix_length,
     "dedupe_event_log": landing.dedupe_event_log,
     "write_labelled_log": landing.write_labelled_log,
+    "incremental_event_ingest": streams.incremental_event_ingest,
+    "streaming_case_durations": streams.streaming_case_durations,
+    "streaming_hourly_activity_counts": streams.streaming_hourly_activity_counts,
+    "upsert_case_table": streams.upsert_case_table,
+    "streaming_outcome_scoring": streams.streaming_outcome_scoring,
 }
