@@ -252,3 +252,45 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary_metrics(union, ["model"]).select(
         "model", F.col("n").alias("n_test"), "accuracy", "precision", "recall", "f1"
     )
+
+
+def explained_black_box(prepared: Prepared, work_dir: str):
+    """The fitted forest, its trees, the training-mean background and the test vectors."""
+    from casewise.operators import explain as ex
+
+    encoder, vectors, model = fitted_black_box(prepared)
+    trees = ex.forest_nodes(model, f"{work_dir}/forest")
+    background = ex.mean_vector(vectors.where(F.col("split") == "train"))
+    test = vectors.where(F.col("split") == "test")
+    return encoder, model, trees, background, test
+
+
+def explain_cases(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Exact Shapley values of the forest's class-1 probability per test case and feature."""
+    from casewise.operators import explain as ex
+
+    encoder, _, trees, background, test = explained_black_box(
+        prepare(spark, data_dir), work_dir or new_run_dir(spark, "explain")
+    )
+    return ex.explain_cases(test, trees, background, encoder.vocabulary())
+
+
+def feature_importance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Features ranked by mean absolute Shapley value over the explained test cases."""
+    from casewise.operators import explain as ex
+
+    encoder, _, trees, background, test = explained_black_box(
+        prepare(spark, data_dir), work_dir or new_run_dir(spark, "importance")
+    )
+    values = ex.explain_cases(test, trees, background, encoder.vocabulary())
+    return ex.feature_importance(values, test.count())
+
+
+def explain_lime(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Local linear surrogates of the forest's class-1 probability per test case."""
+    from casewise.operators import explain as ex
+
+    encoder, _, trees, _, test = explained_black_box(
+        prepare(spark, data_dir), work_dir or new_run_dir(spark, "lime")
+    )
+    return ex.explain_lime(test, trees, encoder.vocabulary())

@@ -78,4 +78,7 @@ JOBS = {
     "streaming_hourly_activity_counts": streams.streaming_hourly_activity_counts,
     "upsert_case_table": streams.upsert_case_table,
     "streaming_outcome_scoring": streams.streaming_outcome_scoring,
+    "explain_cases": modelling.explain_cases,
+    "feature_importance": modelling.feature_importance,
+    "explain_lime": modelling.explain_lime,
 }
