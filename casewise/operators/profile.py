@@ -77,28 +77,29 @@ def approx_attribute_cardinality(
 ) -> DataFrame:
     """Distinct values per attribute from HyperLogLog sketches, exact for small counts.
 
-    Sketches merge partially per partition, so the cost is one pass with a
-    fixed-size state per attribute.  Attributes whose estimate is small are
+    The log is unpivoted to ``(attribute, value)`` rows and sketched per
+    attribute, so there is one fixed-size sketch per attribute, merged
+    partially on every partition.  Attributes whose estimate is small are
     recounted exactly in a second pass restricted to them.
     """
     attrs = attribute_columns(log, exclude)
-    est = log.agg(*[
-        F.approx_count_distinct(value_text(qcol(name), dtype), rsd).alias(name) for name, dtype in attrs
-    ]).first().asDict()
-    small = [(name, dtype) for name, dtype in attrs if est[name] <= EXACT_BELOW]
+    cells = unpivot_text(log, attrs).where(F.col("value").isNotNull())
+    est = {
+        r["attribute"]: int(r["n"])
+        for r in cells.groupBy("attribute").agg(F.approx_count_distinct("value", rsd).alias("n")).collect()
+    }
+    small = [name for name, _ in attrs if est.get(name, 0) <= EXACT_BELOW]
     exact: dict[str, int] = {}
     if small:
         exact = {
-            r["attribute"]: r["n"]
-            for r in unpivot_text(log, small)
-            .where(F.col("value").isNotNull())
+            r["attribute"]: int(r["n"])
+            for r in cells.where(F.col("attribute").isin(*small))
             .distinct()
             .groupBy("attribute")
             .agg(F.count(F.lit(1)).alias("n"))
             .collect()
         }
-        exact.update({name: exact.get(name, 0) for name, _ in small})
-    rows = [(name, int(exact.get(name, est[name]))) for name, _ in attrs]
+    rows = [(name, exact.get(name, est.get(name, 0)) if name in small else est[name]) for name, _ in attrs]
     return log.sparkSession.createDataFrame(rows, "attribute string, n_distinct bigint")
 
 
