@@ -8,6 +8,8 @@ every test prefix.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from casewise.plans.incident import incident_log
 from casewise.sources.event_log import CASE, OUTCOME
 
 PENALTIES = (0.1, 0.01, 0.001)
+# Candidate models fitted at once; each fit is a chain of small distributed jobs,
+# so running them side by side keeps the executors busy between iterations.
+TUNING_PARALLELISM = len(PENALTIES)
 
 
 def prefix_vectors(log: DataFrame, split: DataFrame, max_len: int = seq.DEFAULT_MAX_LEN) -> DataFrame:
@@ -42,6 +47,32 @@ def _scored(model, vectors: DataFrame) -> DataFrame:
     return out.withColumn("_pred", F.when(F.col("_p1") > 0.5, 1).otherwise(0))
 
 
+def tune_penalty(train: DataFrame, validation: DataFrame, penalties=PENALTIES):
+    """The white-box model whose penalty scores best on ``validation``.
+
+    Candidates are fitted concurrently on ``train`` and compared by accuracy;
+    a tie goes to the penalty listed first.
+    """
+    estimator = white_box()
+    maps = [{estimator.regParam: reg} for reg in penalties]
+    fitted: dict[int, object] = {}
+
+    def fit_next(models):
+        index, model = next(models)
+        return index, model, _accuracy(_scored(model, validation))
+
+    models = estimator.fitMultiple(train, maps)
+    with ThreadPoolExecutor(max_workers=min(TUNING_PARALLELISM, len(maps))) as pool:
+        for index, model, acc in pool.map(lambda _: fit_next(models), range(len(maps))):
+            fitted[index] = (model, acc)
+    best, best_acc = None, -1.0
+    for index in range(len(maps)):
+        model, acc = fitted[index]
+        if acc > best_acc:
+            best, best_acc = model, acc
+    return best
+
+
 def prefix_model_predictions(log: DataFrame) -> DataFrame:
     """Test-prefix predictions of the tuned prefix model."""
     labels = duration_outcome_labels(log)
@@ -49,12 +80,7 @@ def prefix_model_predictions(log: DataFrame) -> DataFrame:
     vectors = prefix_vectors(log, split).persist()
     train = vectors.where(F.col("split") == "train")
     validation = vectors.where(F.col("split") == "validation")
-    best, best_acc = None, -1.0
-    for reg in PENALTIES:
-        model = white_box(reg=reg).fit(train)
-        acc = _accuracy(_scored(model, validation))
-        if acc > best_acc:
-            best, best_acc = model, acc
+    best = tune_penalty(train, validation)
     test = _scored(best, vectors.where(F.col("split") == "test"))
     return test.select(
         CASE, F.col("prefix_len").cast("int"), F.col(OUTCOME).alias("y_true"),
