@@ -203,3 +203,23 @@ def test_latest_delivery_wins(spark):
     df = spark.createDataFrame(rows, "event_id long, activity string, time_text string, ingested_at long")
     got = {r["event_id"]: (r["activity"], r["n_deliveries"]) for r in latest_deliveries(df, ["event_id", "activity", "time_text"]).collect()}
     assert got == {1: ("b", 3), 2: ("x", 1), 3: (None, 2)}
+
+
+def test_explain_cases_returns_every_differing_feature(spark, tmp_path):
+    train = _separable(spark, 200, 4)
+    model = black_box().setNumTrees(4).setMaxDepth(3).fit(train)
+    trees = xpl.forest_nodes(model, str(tmp_path / "forest"))
+    bg = np.asarray(xpl.mean_vector(train))
+    names = ["a", "b", "c", "a_high"]
+    cases = train.limit(30)
+    got = {(r["case_id"], r["feature"]): r["shap_value"] for r in xpl.explain_cases(cases, trees, bg, names).collect()}
+    want = {}
+    for r in cases.collect():
+        x = r["features"].toArray()
+        phi = xpl.tree_shapley(trees, x, bg)
+        for j in range(len(x)):
+            if x[j] != bg[j]:
+                want[(r["case_id"], names[j])] = phi[j]
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v)
