@@ -79,3 +79,59 @@ def repeat_counts(log: DataFrame) -> DataFrame:
         .groupBy(CASE, F.concat(F.lit("activity#"), F.col(ACTIVITY)).alias("feature"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def prefix_features_long(log: DataFrame, max_len: int = DEFAULT_MAX_LEN, exclude=()) -> DataFrame:
+    """Long-form features ``(case_id, prefix_len, feature, value)`` of every prefix, without
+    copying events into each prefix that holds them.
+
+    A categorical value is present in prefix ``k`` exactly when its first
+    position in the case is at most ``k``, so one grouped minimum per
+    ``(case, attribute, value)`` gives every prefix it belongs to.  Numeric
+    statistics of prefix ``k`` are running aggregates over positions
+    ``1..k``; only the first ``max_len`` events of a case take part, so each
+    window partition holds at most ``max_len`` rows however large the case.
+    """
+    from pyspark.sql import Window
+
+    from casewise.functions.columns import qcol
+    from casewise.operators import encoding as enc
+
+    positioned = positioned_events(log).where(F.col("pos") <= max_len).drop("_g")
+    upper = F.least(F.col("n_events"), F.lit(max_len)).cast("int")
+    skip = tuple(enc.NOT_FEATURES) + (CASE, "pos", "n_events") + tuple(exclude)
+    categorical, numeric = enc.attribute_kinds(positioned, exclude=skip)
+    parts = []
+    if categorical:
+        pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), qcol(a).alias("value")) for a in categorical])
+        first = (
+            positioned.select(CASE, "pos", upper.alias("_upper"), F.inline(pairs))
+            .where(F.col("value").isNotNull())
+            .groupBy(CASE, "attribute", "value")
+            .agg(F.min("pos").alias("_first"), F.max("_upper").alias("_upper"))
+        )
+        parts.append(first.select(
+            CASE,
+            F.explode(F.sequence(F.col("_first"), F.col("_upper"))).alias("prefix_len"),
+            enc.feature_name(F.col("attribute"), F.col("value")).alias("feature"),
+            F.lit(1.0).alias("value"),
+        ))
+    if numeric:
+        w = Window.partitionBy(CASE).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        aggs = []
+        for a in numeric:
+            x = enc.numeric_value(a, positioned)
+            aggs += [
+                F.coalesce(F.sum(x).over(w), F.lit(0.0)).alias(f"{a}_sum"),
+                F.coalesce(F.avg(x).over(w), F.lit(0.0)).alias(f"{a}_mean"),
+                F.coalesce(F.min(x).over(w), F.lit(0.0)).alias(f"{a}_min"),
+                F.coalesce(F.max(x).over(w), F.lit(0.0)).alias(f"{a}_max"),
+                F.coalesce(F.stddev_samp(x).over(w), F.lit(0.0)).alias(f"{a}_std"),
+                F.count(x).over(w).alias(f"{a}_count"),
+            ]
+        wide = positioned.select(CASE, F.col("pos").cast("int").alias("prefix_len"), *aggs)
+        parts.append(enc.numeric_long(wide, numeric, keys=(CASE, "prefix_len")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

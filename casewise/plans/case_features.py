@@ -21,9 +21,6 @@ from casewise.plans.incident import incident_log
 from casewise.sources.event_log import CASE, OUTCOME
 from casewise.sources.tables import read_table
 
-PREFIX_EXTRA = ("pos", "n_events", "_g")
-
-
 def case_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of every case prefix up to 20 events long."""
     return seq.case_prefixes(incident_log(spark, data_dir), seq.DEFAULT_MAX_LEN)
@@ -31,8 +28,7 @@ def case_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefix_features(log: DataFrame, labels: DataFrame, max_len: int = seq.DEFAULT_MAX_LEN) -> DataFrame:
     """Long-form features of each ``(case_id, prefix_len)`` with the whole case's outcome."""
-    rows = seq.prefix_events(log, max_len)
-    long = enc.encode_cases_long(rows, keys=(CASE, "prefix_len"), exclude=PREFIX_EXTRA)
+    long = seq.prefix_features_long(log, max_len)
     return long.join(labels.select(CASE, OUTCOME), CASE, "left").select(
         CASE, "prefix_len", "feature", "value", OUTCOME
     )

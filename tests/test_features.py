@@ -218,3 +218,19 @@ def test_time_ordered_split_holds_out_latest(spark):
     n_test = math.ceil(0.2 * len(rows))
     order = sorted(rows, key=lambda r: (r[1] is None, r[1] or dt.datetime.min, r[0]))
     assert {c for c, _ in order[-n_test:]} == {c for c, s in got.items() if s == "test"}
+
+
+@pytest.mark.parametrize("max_len", [1, 3, 20])
+def test_prefix_features_equal_encoding_of_copied_prefixes(spark, max_len):
+    log = event_log(spark)
+    copied = enc.encode_cases_long(
+        seq.prefix_events(log, max_len), keys=("case_id", "prefix_len"), exclude=("pos", "n_events")
+    )
+    direct = seq.prefix_features_long(log, max_len)
+
+    def rows(df):
+        return sorted(
+            (r["case_id"], int(r["prefix_len"]), r["feature"], round(r["value"], 9)) for r in df.collect()
+        )
+
+    assert rows(direct) == rows(copied)
