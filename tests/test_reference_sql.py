@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from casewise.plans.sql import reference_sql
+from tests.conftest import data_root
 from tests.oracle import compare, duckdb_frame
 
 ORDERED = {"order_events"}
@@ -17,8 +18,10 @@ def job_functions():
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, sf001, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, name, folder):
+    data_dir = str(data_root() / folder)
     jobs = job_functions()
     assert name in jobs, f"no job named {name}"
-    expected = duckdb_frame(sf001, reference_sql()[name])
-    compare(jobs[name](spark, sf001), expected, ordered=name in ORDERED)
+    expected = duckdb_frame(data_dir, reference_sql()[name])
+    compare(jobs[name](spark, data_dir), expected, ordered=name in ORDERED)
