@@ -91,6 +91,24 @@ def presence_pairs(log: DataFrame, categorical: Sequence[str], keys: Sequence[st
     )
 
 
+def distinct_values(log: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """Distinct non-null ``(attribute, value)`` pairs of cased events.
+
+    Deduplicated straight from the unpivoted events, so each partition
+    combines its own repeats and only distinct values are shuffled; the
+    result grows with the number of distinct values, not with the log.
+    """
+    if not categorical:
+        return log.sparkSession.createDataFrame([], "attribute string, value string")
+    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), qcol(a).alias("value")) for a in categorical])
+    return (
+        log.where(F.col(CASE).isNotNull())
+        .select(F.inline(pairs))
+        .where(F.col("value").isNotNull())
+        .distinct()
+    )
+
+
 def feature_name(attribute, value):
     return F.concat(attribute, F.lit("="), value)
 
@@ -171,7 +189,7 @@ def feature_vocabulary(log: DataFrame, categorical: Sequence[str] | None = None,
     if categorical is None or numeric is None:
         categorical, numeric = attribute_kinds(log)
     spark = log.sparkSession
-    values = presence_pairs(log, categorical).select("attribute", "value").distinct()
+    values = distinct_values(log, categorical).persist()
     counts = dict(values.groupBy("attribute").count().collect())
     offsets, total = {}, 0
     for a in categorical:
