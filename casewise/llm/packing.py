@@ -2,7 +2,7 @@
 
 Documents longer than a sequence are cut into pieces first.  Pieces are dealt at
 random to groups of bounded size, and each group is packed on its own: a
-best-fit solution is the incumbent, and if the bound on wasted places does not
+best-fit solution is the incumbent, and where the bound on wasted places does not
 prove it optimal, bin completion looks for a better one.  It branches on the
 undominated fillings around the largest piece left and drops every branch
 whose waste already costs a sequence.  A group wastes less than one sequence
@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from casewise.llm.storage import Memo, stored, table
-from casewise.llm.token_counts import WORD_VOCABULARY, tokenizer_path
+from casewise.llm.token_counts import WORD_VOCABULARY, byte_characters, plain_form, tokenizer_path
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 20_000
 SEARCH_NODES = 2_000
+REOPENED = 32
 FILLINGS = 8
 _TRAILING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -35,24 +36,32 @@ _TRAILING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers, for vocabularies whose tokens never cross white space.
 
-    Each word is encoded once by the tokenizer and remembered.
+    Each word is encoded once by the tokenizer and remembered.  Words of letters
+    alone, nearly all, go straight to its merges.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_core = Memo(self._encode)
+        self.merges = self.tokenizer.model
+        self.bytes = byte_characters()
+        self.by_letters = Memo(self._letters)
+        self.by_text = Memo(self._text)
         self.by_word = Memo(self._word)
 
-    def _encode(self, text: str) -> bytes:
+    def _letters(self, plain: str) -> bytes:
+        symbols = plain if plain.isascii() else "".join(map(self.bytes.__getitem__, plain.encode()))
+        return b"".join(t.id.to_bytes(4, "little") for t in self.merges.tokenize(symbols))
+
+    def _text(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
         core = text.rstrip(_TRAILING)
-        if core and core != text and core[-1].isalpha() and "<|" not in text:
+        if core.isalpha() and (plain := plain_form(core)).isalpha():
             # A run of punctuation after a letter is a token group of its own.
-            return self.by_core[core] + self.by_core[text[len(core):]]
-        return self.by_core[text]
+            return self.by_letters[plain] + self.by_text[text[len(core):]]
+        return self.by_text[text]
 
     def encode(self, text: bytes | None) -> bytes:
         return b"".join(map(self.by_word.__getitem__, text.split())) if text else b""
@@ -143,6 +152,24 @@ def fillings(left: Counter, sizes: list[int], room: int, count: int = FILLINGS)
     return sorted(undominated or found, key=sum, reverse=True)[:count]
 
 
+def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
+    """Bins of ``lengths`` (each from 1 to ``capacity``), as few as best fit and bin completion find.
+
+    Of the best-fit solution the bins with the most room are opened again, as
+    many as have room for a whole bin, and completed anew; while that saves a
+    bin it is repeated.  When the room is spread over more than REOPENED bins,
+    at most the one bin that the bound leaves open could be saved.
+    """
+    bins = best_fit(lengths, capacity)
+    while True:
+        bins.sort(key=sum)
+        opened = bins[:REOPENED]
+        better = complete_bins([x for b in opened for x in b], capacity)
+        if len(better) >= len(opened):
+            return bins
+        bins[:REOPENED] = better
+
+
 def complete_bins(lengths: list[int], capacity: int, nodes: int = SEARCH_NODES) -> list[list[int]]:
     """Bins of ``lengths`` (each from 1 to ``capacity``), as few as the search finds.
 
@@ -199,7 +226,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         for row, length in zip(group["_row"], group["length"]):
             waiting.setdefault(length, []).append(row)
         places = []
-        for number, sizes in enumerate(complete_bins(group["length"].tolist(), capacity)):
+        for number, sizes in enumerate(pack_lengths(group["length"].tolist(), capacity)):
             offset = 0
             for size in sizes:
                 places.append((waiting[size].pop(), (int(key[0]) << 32) + number, offset))

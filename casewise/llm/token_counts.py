@@ -52,7 +52,7 @@ def count_after_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) ->
     return size - merges
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The character that stands for each byte in byte-level vocabularies.
 
     Visible Latin-1 characters stand for themselves; the other bytes take the
@@ -63,6 +63,11 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+def plain_form(text: str) -> str:
+    """Composed and in lower case, one character at a time: a word's last sigma has no form of its own."""
+    return text.lower() if text.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+
+
 class TokenCounter:
     """Counts the tokens of texts by the merge rules of a vocabulary file.
 
@@ -78,7 +83,7 @@ class TokenCounter:
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(rules["model"]["merges"])}
         self.pieces = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in rules["added_tokens"]))
-        self.bytes = _byte_characters()
+        self.bytes = byte_characters()
         self.by_piece = Memo(self._piece)
         self.by_word = Memo(self._word)
 
@@ -92,9 +97,7 @@ class TokenCounter:
         parts = self.special.split(text) if "<|" in text else [text]
         count = len(parts) - 1
         for part in parts:
-            # One character at a time: a word's last sigma has no form of its own here.
-            plain = part.lower() if part.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", part)))
-            count += sum(map(self.by_piece.__getitem__, self.pieces.findall(plain)))
+            count += sum(map(self.by_piece.__getitem__, self.pieces.findall(plain_form(part))))
         return count
 
     def count(self, text: bytes | None) -> int:
