@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casewise.llm.storage import stored, table
+from casewise.llm.storage import table
 
 WINDOW_WORDS = 20
 GROUP_WORDS = 8
@@ -196,25 +196,25 @@ def earlier_windows(keyed: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
             # The same row given twice starts nowhere earlier than itself.
             group = order[first][np.cumsum(first) - 1] if len(order) else order
             same = (ids[text[order]] == ids[text[group]]) & (tags[text[order]] == tags[text[group]]) & (place[order] == place[group])
-            heads, later = order[first], order[~same]
-            yield _rows(ids[text[heads]], tags[text[heads]], place[heads], place[heads], low[heads], high[heads])
+            # In the order of the texts, where neighbouring rows differ least and are stored in few bytes.
+            heads, later = np.sort(order[first]), order[~same]
+            yield _rows(ids[text[heads]], tags[text[heads]], place[heads], place[heads], low[heads], high[heads] >> np.uint64(32))
             if len(later):
                 # One number for text and place, so that runs end with their text.
                 begin, end = _spans(np.unique((text[later] << 40) + place[later]))
-                yield _rows(ids[begin >> 40], tags[begin >> 40], begin & ((1 << 40) - 1), end & ((1 << 40) - 1))
+                of, begin, end = begin >> 40, begin & ((1 << 40) - 1), end & ((1 << 40) - 1)
+                yield _rows(ids[of], tags[of], begin, end, _mixed((ids[of] + begin).view(np.uint64)))
 
     found = keyed.select("id", "tag", "text").mapInArrow(
         candidates, "id bigint, tag bigint, first bigint, last bigint, low bigint, high bigint"
     )
-    found = stored(found, "passages")
-    heads = found.where("low is not null").groupBy("low", "high").agg(
-        F.min(F.struct("id", "tag", "first")).alias("earliest"), F.collect_list(F.struct("id", "tag", "first")).alias("all")
-    ).where("size(all) > 1")
-    between = heads.selectExpr("inline(filter(all, o -> o > earliest))").selectExpr("id", "tag", "first", "first as last")
-    return found.where("low is null").select("id", "tag", "first", "last").unionAll(between)
+    # Known later occurrences (without a second hash) only pass through; their first hash spreads them.
+    earliest = F.min(F.struct("id", "tag", "first")).over(Window.partitionBy("low", "high"))
+    later = found.withColumn("earliest", earliest).where("high is null or struct(id, tag, first) > earliest")
+    return later.select("id", "tag", "first", "last").sortWithinPartitions("id", "tag", "first")
 
 
-def _rows(ids, tags, first, last, low=None, high=None) -> pa.RecordBatch:
+def _rows(ids, tags, first, last, low, high=None) -> pa.RecordBatch:
     hashes = [pa.nulls(len(ids), pa.int64()) if h is None else pa.array(h.view(np.int64)) for h in (low, high)]
     return pa.RecordBatch.from_arrays(
         [*(pa.array(np.asarray(c, np.int64)) for c in (ids, tags, first, last)), *hashes], ["id", "tag", "first", "last", "low", "high"]
