@@ -198,26 +198,27 @@ def earlier_windows(keyed: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
             same = (ids[text[order]] == ids[text[group]]) & (tags[text[order]] == tags[text[group]]) & (place[order] == place[group])
             # In the order of the texts, where neighbouring rows differ least and are stored in few bytes.
             heads, later = np.sort(order[first]), order[~same]
-            yield _rows(ids[text[heads]], tags[text[heads]], place[heads], place[heads], low[heads], high[heads] >> np.uint64(32))
+            yield _rows(ids[text[heads]], tags[text[heads]], 0 * heads, place[heads], low[heads], high[heads] >> np.uint64(32))
             if len(later):
                 # One number for text and place, so that runs end with their text.
                 begin, end = _spans(np.unique((text[later] << 40) + place[later]))
                 of, begin, end = begin >> 40, begin & ((1 << 40) - 1), end & ((1 << 40) - 1)
-                yield _rows(ids[of], tags[of], begin, end, _mixed((ids[of] + begin).view(np.uint64)))
+                yield _rows(ids[of], tags[of], end - begin, begin, _mixed((ids[of] + begin).view(np.uint64)))
 
     found = keyed.select("id", "tag", "text").mapInArrow(
-        candidates, "id bigint, tag bigint, first bigint, last bigint, low bigint, high bigint"
+        candidates, "id bigint, tag bigint, more bigint, first bigint, low bigint, high bigint"
     )
     # Known later occurrences (without a second hash) only pass through; their first hash spreads them.
     earliest = F.min(F.struct("id", "tag", "first")).over(Window.partitionBy("low", "high"))
     later = found.withColumn("earliest", earliest).where("high is null or struct(id, tag, first) > earliest")
-    return later.select("id", "tag", "first", "last").sortWithinPartitions("id", "tag", "first")
+    return later.select("id", "tag", "first", (F.col("first") + F.col("more")).alias("last")).sortWithinPartitions("id", "tag", "first")
 
 
-def _rows(ids, tags, first, last, low, high=None) -> pa.RecordBatch:
+def _rows(ids, tags, more, first, low, high=None) -> pa.RecordBatch:
+    """Runs of ``more`` + 1 windows; what neighbouring rows share stands together, for the shuffle's compression."""
     hashes = [pa.nulls(len(ids), pa.int64()) if h is None else pa.array(h.view(np.int64)) for h in (low, high)]
     return pa.RecordBatch.from_arrays(
-        [*(pa.array(np.asarray(c, np.int64)) for c in (ids, tags, first, last)), *hashes], ["id", "tag", "first", "last", "low", "high"]
+        [*(pa.array(np.asarray(c, np.int64)) for c in (ids, tags, more, first)), *hashes], ["id", "tag", "more", "first", "low", "high"]
     )
 
 
