@@ -42,20 +42,27 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
     """
     q, x, p = (m.astype(np.float64) for m in (queries, rows, pivots))
     to_pivots = lambda m: np.sqrt(np.maximum(0, (m * m).sum(1)[:, None] - 2 * m @ p.T + (p * p).sum(1)))
-    table_, squares = to_pivots(x), (x * x).sum(1)
-    slack = 1e-7 * (1 + squares.max(initial=0) + (q * q).sum(1).max(initial=0))  # covers the rounding of the distances
-    for query, own, near, square in zip(queries, query_ids, to_pivots(q), (q * q).sum(1)):
-        gap = np.abs(table_ - near).max(1)
+    squares, largest = (x * x).sum(1), float((x * x).sum(1).max(initial=0) + (q * q).sum(1).max(initial=0))
+    if largest < 2.0**52:  # every product and sum is a whole number that a double holds
+        queries, rows = q, x
+    # Single precision halves the work of comparing distances; the slack covers its rounding.
+    table_, slack = np.ascontiguousarray(to_pivots(x).T, np.float32), 1e-5 * (1 + largest)
+    for query, own, near, square in zip(queries, query_ids, to_pivots(q).astype(np.float32), (q * q).sum(1)):
+        gap = np.abs(table_ - near[:, None]).max(0).astype(np.float64)
         bounds = (square + squares - gap * gap) / 2 + slack
-        order = np.argsort(-bounds, kind="stable")
+        bounds[ids == own] = -np.inf
+        order = np.argsort(-bounds)
         best: list[tuple[int, int]] = []  # (-score, id)
-        for at in range(0, len(order), STEP_ROWS):
-            if len(best) == k and bounds[order[at]] < -best[-1][0]:
-                break
-            step = order[at:at + STEP_ROWS]
-            scores = rows[step] @ query
-            fresh = [(-int(s), int(i)) for s, i in zip(scores, ids[step]) if i != own and (len(best) < k or s >= -best[-1][0])]
-            best = sorted(best + fresh)[:k]
+        at, step = 0, STEP_ROWS
+        while at < len(order) and bounds[order[at]] > -np.inf and not (len(best) == k and bounds[order[at]] < -best[-1][0]):
+            some = order[at:at + step]
+            some = some[bounds[some] > -np.inf]
+            scores = rows[some] @ query
+            if len(scores) > k:
+                good = scores >= max(np.partition(scores, -k)[-k], -best[-1][0] if len(best) == k else -np.inf)
+                some, scores = some[good], scores[good]
+            best = sorted(best + [(-int(s), int(i)) for s, i in zip(scores, ids[some])])[:k]
+            at, step = at + step, 2 * step
         for score, found in best:
             yield own, found, -score
 
