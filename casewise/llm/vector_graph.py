@@ -20,14 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.llm.components import connected_components
-from casewise.llm.nearest import usable
 from casewise.llm.storage import stored, table
 
 SIMILARITY = 0.93
 #: Vectors similar to this degree are searched on, though not linked.
 SPREAD = 0.85
-SHARD_VECTORS = 2_000
-OVERLAP = 3
+SHARD_VECTORS = 500
+OVERLAP = 2
 EDGES, NEAREST, ALPHA = 24, 64, 1.2
 #: Bounds of the samples that place the cluster centres and audit the recall.
 CENTRE_SAMPLE, AUDIT_SAMPLE = 20_000, 200
@@ -35,6 +34,19 @@ TARGET_RECALL = 0.95
 BLOCK = 64
 
 
+def _unit(vectors: pd.Series) -> pd.Series:
+    """Vectors at length one; null for those that are null, zero or not finite."""
+
+    def scaled(vector: np.ndarray | None) -> np.ndarray | None:
+        if vector is None or not len(vector):
+            return None
+        exact = np.asarray(vector, np.float64)
+        length = np.sqrt(exact @ exact)
+        return exact / length if 0 < length < np.inf else None
+
+    return vectors.map(scaled)
+
+
 def pruned_edges(vectors: np.ndarray) -> np.ndarray:
     """For each unit vector up to EDGES neighbours, nearest first, padded with -1."""
     count = len(vectors)
@@ -49,16 +61,16 @@ def pruned_edges(vectors: np.ndarray) -> np.ndarray:
         some = np.argpartition(-near, width - 1, axis=1)[:, :width]
         some = np.take_along_axis(some, np.argsort(-np.take_along_axis(near, some, 1), axis=1, kind="stable"), 1)
         far = np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(near, some, 1)))
+        near_by = vectors[some]
+        apart = np.sqrt(np.maximum(0, 2 - 2 * near_by @ near_by.transpose(0, 2, 1)))
         left, rows = np.ones(some.shape, bool), np.arange(len(own))
         for k in range(EDGES):
             first = left.argmax(1)
             alive = left[rows, first]
             if not alive.any():
                 break
-            chosen = some[rows, first]
-            edges[own[alive], k] = chosen[alive]
-            apart = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("rcd,rd->rc", vectors[some], vectors[chosen])))
-            left &= ~(alive[:, None] & (ALPHA * apart <= far))
+            edges[own[alive], k] = some[rows, first][alive]
+            left &= ~(alive[:, None] & (ALPHA * apart[rows, first] <= far))
             left[rows, first] = False
     return edges
 
@@ -198,13 +210,11 @@ def near_duplicate_vectors(
     with that id.  Null, zero and non-finite vectors, and rows without a label,
     link with nothing.  Equal vectors are searched once and link with each other.
     """
-    exact = F.transform(vector_col, lambda x: x.cast("double"))
-    norm = F.sqrt(F.aggregate(exact, F.lit(0.0), lambda total, x: total + x * x))
-    unit = F.when(usable(vector_col) & F.col(label_col).isNotNull() & (norm > 0) & (norm < float("inf")), F.transform(exact, lambda x: x / norm))
-    rows = vectors.select(F.col(id_col).cast("bigint").alias("vec_id"), F.xxhash64(label_col, F.size(vector_col)).alias("label"), unit.alias("unit"))
+    label = F.xxhash64(label_col, F.size(vector_col))
+    rows = vectors.select(F.col(id_col).cast("bigint").alias("vec_id"), F.when(F.col(label_col).isNotNull(), label).alias("label"), F.pandas_udf(_unit, "array<double>")(vector_col).alias("unit"))
     rows = stored(rows.withColumns({"low_hash": F.xxhash64("unit"), "high_hash": F.xxhash64("unit", F.lit(1))}), "vectors")
     same = ["label", "low_hash", "high_hash"]
-    classes = rows.where("unit is not null").groupBy(*same).agg(
+    classes = rows.where("unit is not null and label is not null").groupBy(*same).agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.any_value("unit").alias("unit")
     )
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "vectors")

@@ -44,7 +44,7 @@ def true_links(rows, least):
     return links
 
 
-@pytest.mark.parametrize("shard", [2_000, 30])
+@pytest.mark.parametrize("shard", [500, 30])
 def test_vector_links(spark, odd, monkeypatch, shard):
     monkeypatch.setattr(vector_graph, "SHARD_VECTORS", shard)
     rows = odd.select("vec_id", "embedding", "label").collect()
@@ -53,7 +53,7 @@ def test_vector_links(spark, odd, monkeypatch, shard):
     assert sorted(r.vec_id for r in found) == sorted(r.vec_id for r in rows)
     total = sum(map(len, links))
     assert 0.95 * total <= sum(r.n_links for r in found) <= total
-    if shard == 2_000:
+    if shard == 500:
         assert sorted((r.vec_id, r.n_links) for r in found) == sorted((r.vec_id, len(own)) for r, own in zip(rows, links))
         group = list(range(len(rows)))
         for _ in rows:
