@@ -16,7 +16,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and the loss of an executor costs only its unfinished tasks.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
