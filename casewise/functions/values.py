@@ -26,13 +26,13 @@ def number_text(text: Column) -> Column:
 def class_value(text: Column) -> Column:
     """Class 0 or 1 read from text: 'True'/'False' or a number equal to 1 or 0.
 
-    Null, empty or white-space text is null.  Any other text, such as '0.5' or
-    '2', gives -1, so that validation can tell an invalid class from a missing one.
+    Null or empty text is null.  Any other text, such as '0.5', '2' or only white
+    space, gives -1, so that validation can tell an invalid class from a missing one.
     """
     trimmed = strip_space(text)
     num = trimmed.try_cast("double")
     return (
-        F.when(text.isNull() | (trimmed == ""), F.lit(None).cast("int"))
+        F.when(text.isNull() | (text == ""), F.lit(None).cast("int"))
         .when(trimmed == "True", F.lit(1))
         .when(trimmed == "False", F.lit(0))
         .when(num == 1.0, F.lit(1))

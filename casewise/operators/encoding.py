@@ -44,6 +44,7 @@ from pyspark.sql.types import (
 from casewise.functions.columns import qcol
 from casewise.functions.values import nan_to_null
 from casewise.sources.event_log import CASE, OUTCOME, SEQ, TS
+from casewise.settings import materialized
 
 NUMERIC_STATS = ("sum", "mean", "min", "max", "std", "count")
 NOT_FEATURES = (CASE, OUTCOME, TS, SEQ)
@@ -189,7 +190,7 @@ def feature_vocabulary(log: DataFrame, categorical: Sequence[str] | None = None,
     if categorical is None or numeric is None:
         categorical, numeric = attribute_kinds(log)
     spark = log.sparkSession
-    values = distinct_values(log, categorical).persist()
+    values = materialized(distinct_values(log, categorical), "vocabulary")
     counts = dict(values.groupBy("attribute").count().collect())
     offsets, total = {}, 0
     for a in categorical:

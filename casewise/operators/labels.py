@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casewise.operators.durations import case_durations, median_duration
 from casewise.sources.event_log import CASE, OUTCOME, SEQ, TS
+from casewise.settings import materialized
 
 
 def label_by_duration(durations: DataFrame, median_us: float | None, inclusive: bool = True) -> DataFrame:
@@ -31,10 +32,10 @@ def label_by_duration(durations: DataFrame, median_us: float | None, inclusive:
 def duration_outcome_labels(log: DataFrame, inclusive: bool = True) -> DataFrame:
     """Cases of ``log`` with start, end, duration, the median and the outcome.
 
-    The case table is persisted because the median passes and the labelling
+    The case table is written out because the median passes and the labelling
     read it again.
     """
-    durations = case_durations(log).persist()
+    durations = materialized(case_durations(log), "durations")
     _, median_us = median_duration(durations)
     labelled = label_by_duration(durations, median_us, inclusive)
     return labelled.withColumn("median_us", F.lit(median_us).cast("double")).select(

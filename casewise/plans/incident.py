@@ -30,6 +30,7 @@ from casewise.sources.event_log import (
     preview as preview_events,
 )
 from casewise.sources.tables import read_table
+from casewise.settings import materialized
 
 EVENTS_TABLE = "incident_events"
 
@@ -71,14 +72,14 @@ def case_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases with a duration and the exact median duration."""
-    durations = dur.case_durations(incident_log(spark, data_dir)).persist()
+    durations = materialized(dur.case_durations(incident_log(spark, data_dir)), "durations")
     n, median = dur.median_duration(durations)
     return spark.createDataFrame([(n, median)], "n_cases bigint, median_us double")
 
 
 def exact_median_large(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median by histogram passes, never gathering all durations in one task."""
-    durations = dur.case_durations(incident_log(spark, data_dir)).persist()
+    durations = materialized(dur.case_durations(incident_log(spark, data_dir)), "durations")
     n, median = dur.median_duration_large(durations)
     return spark.createDataFrame([(n, median)], "n_cases bigint, median_us double")
 
@@ -183,7 +184,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log size, one-event cases, longest trace, median and positives under both tie rules."""
     log = _cased_log(spark, data_dir)
     lengths = prof.events_per_case(log)
-    durations = dur.case_durations(log).persist()
+    durations = materialized(dur.case_durations(log), "durations")
     _, median = dur.median_duration(durations)
     sizes = lengths.agg(
         F.sum("n_events").cast("long").alias("n_events"),

@@ -29,13 +29,16 @@ from casewise.operators.models import (
 )
 from casewise.operators.predictions import build_predictions as assemble
 from casewise.plans.incident import incident_log
-from casewise.settings import new_run_dir
+from casewise.settings import materialized, new_run_dir
 from casewise.sources.event_log import CASE, OUTCOME
 from casewise.sources.predictions import write_prediction_csv
 
 SEED = 42
 TEST_SIZE = 0.2
 
+#: Training rows in a partition of the forest's input.
+FOREST_PARTITION_ROWS = 50_000
+
 
 @dataclass
 class Prepared:
@@ -54,8 +57,8 @@ class Prepared:
 
 def prepare_log(log: DataFrame, seed: int = SEED, test_size: float = TEST_SIZE) -> Prepared:
     """Label the cases of ``log`` by duration and split them (stratified, seeded)."""
-    labels = duration_outcome_labels(log).persist()
-    split = spl.stratified_split(labels.select(CASE, OUTCOME), test_size, seed).persist()
+    labels = materialized(duration_outcome_labels(log), "labels")
+    split = materialized(spl.stratified_split(labels.select(CASE, OUTCOME), test_size, seed), "split")
     return Prepared(log, labels, split)
 
 
@@ -161,10 +164,15 @@ def run_baseline(prepared: Prepared, out_dir: str) -> DataFrame:
     """Encode, fit the majority model, score the test cases, publish, and report metrics."""
     # The vocabulary uses all cases, before the split, as the documented pipeline does.
     encoder, vectors = encode_log_cases(prepared.log, prepared.labels)
+    spark = prepared.log.sparkSession
+    vectors.write.mode("overwrite").parquet(f"{out_dir}/encoded_cases")
+    vectors = spark.read.parquet(f"{out_dir}/encoded_cases")
+    names = list(enumerate(encoder.vocabulary()))
+    spark.createDataFrame(names, "feature_index int, feature string").write.mode("overwrite").parquet(f"{out_dir}/feature_names")
     test_vectors = vectors.join(prepared.cases("test").select(CASE), CASE, "left_semi")
     model = _majority(prepared)
     scored = model.transform(test_vectors).withColumn("_p1", positive_probability("probability"))
-    table = assemble(scored, "baseline", label_col=OUTCOME, probability_col="_p1").persist()
+    table = materialized(assemble(scored, "baseline", label_col=OUTCOME, probability_col="_p1"), "baseline")
     publish(table, out_dir)
     m = binary_metrics(table).first()
     n_test = table.count()
@@ -189,7 +197,7 @@ def train_vectors(prepared: Prepared):
     """Encoder fitted on training cases only, and vectors of training and test cases."""
     encoder = enc.CaseEncoder().fit(prepared.events_of("train"))
     vectors = encoder.encode(prepared.log).join(prepared.split.select(CASE, OUTCOME, "split"), CASE)
-    vectors = with_label(vectors).persist()
+    vectors = materialized(with_label(vectors), "vectors")
     return encoder, vectors
 
 
@@ -208,9 +216,19 @@ def fit_white_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Training rows dealt and sorted by case alone.
+
+    A forest draws its samples by partition and position, so the same rows give
+    the same trees only if neither depends on the session's settings.
+    """
+    parts = 1 + rows.count() // FOREST_PARTITION_ROWS
+    return rows.repartition(parts, CASE).sortWithinPartitions(CASE)
+
+
 def fitted_black_box(prepared: Prepared):
     encoder, vectors = train_vectors(prepared)
-    model = black_box().fit(vectors.where(F.col("split") == "train"))
+    model = black_box().fit(in_fixed_order(vectors.where(F.col("split") == "train")))
     return encoder, vectors, model
 
 
@@ -244,7 +262,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = [
         majority_predictions(prepared),
         score(white_box().fit(train), vectors, "white_box"),
-        score(black_box().fit(train), vectors, "black_box"),
+        score(black_box().fit(in_fixed_order(train)), vectors, "black_box"),
     ]
     union = tables[0]
     for t in tables[1:]:

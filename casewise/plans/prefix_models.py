@@ -21,6 +21,7 @@ from casewise.operators.metrics import binary_metrics
 from casewise.operators.models import positive_probability, white_box, with_label
 from casewise.plans.incident import incident_log
 from casewise.sources.event_log import CASE, OUTCOME
+from casewise.settings import materialized
 
 PENALTIES = (0.1, 0.01, 0.001)
 # Candidate models fitted at once; each fit is a chain of small distributed jobs,
@@ -76,8 +77,8 @@ def tune_penalty(train: DataFrame, validation: DataFrame, penalties=PENALTIES):
 def prefix_model_predictions(log: DataFrame) -> DataFrame:
     """Test-prefix predictions of the tuned prefix model."""
     labels = duration_outcome_labels(log)
-    split = spl.three_way_split(labels.select(CASE, OUTCOME)).persist()
-    vectors = prefix_vectors(log, split).persist()
+    split = materialized(spl.three_way_split(labels.select(CASE, OUTCOME)), "split")
+    vectors = materialized(prefix_vectors(log, split), "vectors")
     train = vectors.where(F.col("split") == "train")
     validation = vectors.where(F.col("split") == "validation")
     best = tune_penalty(train, validation)

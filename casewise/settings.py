@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,3 +37,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable from the configured shared folder."""
     shared_dir(spark)
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared folder and read back, for results that are used more than once.
+
+    Unlike a cached frame, nothing stays in memory after the job, and a later
+    query of the same plan reads its sources again instead of an old result.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
