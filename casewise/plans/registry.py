@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from casewise.plans import case_features, csv_exports, incident, landing, modelling, outcome_rules, prediction_files, prefix_models, streams, xes_logs
+from casewise.plans import case_features, csv_exports, incident, landing, modelling, outcome_rules, prediction_files, prefix_models, process_map, streams, xes_logs
 
 JOBS = {
     "load_event_log": incident.event_log,
@@ -81,4 +81,8 @@ JOBS = {
     "explain_cases": modelling.explain_cases,
     "feature_importance": modelling.feature_importance,
     "explain_lime": modelling.explain_lime,
+    "directly_follows_graph": process_map.directly_follows_graph,
+    "trace_variants": process_map.trace_variants,
+    "case_duration_histogram": process_map.case_duration_histogram,
+    "remaining_cases_by_day": process_map.remaining_cases_by_day,
 }
