@@ -60,6 +60,12 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_e
     )
 
 
+def _whole_epochs() -> Column:
+    """How often a source's budget holds all of it."""
+    budget = F.round("target").cast("bigint")
+    return F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("bigint")
+
+
 def mix(sizes: DataFrame, targets: DataFrame, epochs: float = MAX_EPOCHS) -> DataFrame:
     """``sizes`` (``source``, ``size``, ``key`` and others) with ``source_size``, ``target`` and ``taken``.
 
@@ -79,9 +85,8 @@ def mix(sizes: DataFrame, targets: DataFrame, epochs: float = MAX_EPOCHS) -> Dat
         plan.withColumnsRenamed({"source": "plan_source", "span": "plan_span"}),
         F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("span") == F.col("plan_span")),
     )
-    budget = F.round("target").cast("bigint")
-    whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
-    left = budget - whole * F.col("source_size")
+    whole = _whole_epochs()
+    left = F.round("target").cast("bigint") - whole * F.col("source_size")
     part = F.greatest(F.lit(0), F.least("size", left - F.col("start") - F.col("inside")))
     return rows.withColumn("taken", (whole * F.col("size") + part).cast("bigint")).drop(
         "span", "plan_span", "plan_source", "start", "inside", "key"
@@ -101,16 +106,21 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     one: each of their rows is taken as often as the first.
     """
     sizes = stored(_sizes(docs), "mix")
-    chosen = mix(sizes.withColumn("_key", F.col("key")), source_targets(sizes)).where("taken > 0").groupBy("_key").agg(
-        F.max("taken").alias("_taken"), F.max("size").alias("_size")
-    )
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(chosen, "_key")
-    whole = F.floor(F.col("_taken") / F.col("_size")).cast("int")
-    rest = (F.col("_taken") % F.col("_size")).cast("int")
-    begin = F.array_join(F.slice(words("text"), 1, F.greatest(rest, F.lit(1))), " ")
-    copies = F.array_repeat(F.col("text"), whole)
-    texts = F.when(rest > 0, F.concat(copies, F.array(begin))).otherwise(copies)
-    return keyed.withColumn("text", F.explode(texts)).select(docs.columns)
+    mixed = mix(sizes.withColumn("_key", F.col("key")), source_targets(sizes)).where("size > 0")
+    over = F.col("taken") - _whole_epochs() * F.col("size")
+    # The last document of the epoch that the budget cuts short says all about a source: smaller keys are in it.
+    cuts = stored(mixed.groupBy(F.col("source").alias("_source")).agg(
+        F.max(_whole_epochs()).alias("_epochs"),
+        F.max(F.when(over > 0, F.struct("_key", over.alias("over"), "size"))).alias("_last"),
+    ), "mix")
+    keyed = docs.where(F.col("text").rlike("[^\\x20\\x09-\\x0D]")).withColumn("_doc_key", F.xxhash64("doc_id", "text"))
+    placed = keyed.join(cuts, F.col("source").eqNullSafe(F.col("_source")))
+    at_cut, is_whole = F.col("_doc_key") == F.col("_last._key"), F.col("_last.over") == F.col("_last.size")
+    complete = (F.col("_doc_key") < F.col("_last._key")) | (at_cut & is_whole)
+    copies = F.array_repeat(F.col("text"), (F.col("_epochs") + F.when(complete, 1).otherwise(0)).cast("int"))
+    begin = F.array_join(F.slice(words("text"), 1, F.col("_last.over").cast("int")), " ")
+    texts = F.when(at_cut & ~is_whole, F.concat(copies, F.array(begin))).otherwise(copies)
+    return placed.withColumn("text", F.explode(texts)).select(docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
