@@ -103,15 +103,19 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", **options) -> DataFr
     id get the replacements found in their own text.
     """
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = scan_secrets(keyed, id_col="_key", **options).where("exists(spans, s -> s.live)").dropDuplicates(["doc_id"])
+    live = scan_secrets(keyed, id_col="_key", **options).selectExpr(
+        "doc_id as _key", "transform(filter(spans, s -> s.live), s -> struct(s.start, s.end)) as _live"
+    )
+    # Few documents hold any; written out, their list has a known size when it is joined to the texts.
+    found = stored(live.where("size(_live) > 0").dropDuplicates(["_key"]), "secrets")
 
     # Later spans first, so that earlier ones keep their place; what overlaps is cut only once.
-    cut = F.expr(f"""aggregate(reverse(filter(spans, s -> s.live)), named_struct('text', text, 'upto', cast(length(text) as bigint)),
+    cut = F.expr(f"""aggregate(reverse(_live), named_struct('text', text, 'upto', cast(length(text) as bigint)),
         (a, s) -> if(s.start >= a.upto, a, named_struct(
             'text', concat(substring(a.text, 1, cast(s.start as int)), '{mark}', substring(a.text, cast(least(s.end, a.upto) as int) + 1)),
             'upto', s.start)), a -> a.text)""")
-    marked = keyed.join(found.select(F.col("doc_id").alias("_key"), "spans"), "_key", "left")
-    return marked.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut)).select(docs.columns)
+    marked = keyed.join(found, "_key", "left")
+    return marked.withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(cut)).select(docs.columns)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
