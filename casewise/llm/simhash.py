@@ -114,11 +114,12 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows that repeat an id are one document, of which one row stays; rows
     without an id cannot be told apart by it and all stay.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    kept = stored(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n")), "simhash")
-    once = docs.join(kept.where("n = 1").select(F.col("doc_id").alias(id_col)), id_col, "left_semi")
-    again = docs.join(kept.where("n > 1").select(F.col("doc_id").alias(id_col)), id_col, "left_semi")
-    return once.unionAll(again.dropDuplicates([id_col])).unionAll(docs.where(F.col(id_col).isNull())).select(docs.columns)
+    groups = near_duplicate_groups(docs, id_col, text_col, **options).where("doc_id is not null")
+    ids = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"), F.count("*").alias("n"))
+    # Most documents stay as they are; only the others are listed, so that texts seldom have to move to be joined.
+    listed = stored(ids.where("not first or n > 1").select(F.col("doc_id").alias(id_col), "first"), "simhash")
+    again = docs.join(listed.where("first").select(id_col), id_col, "left_semi").dropDuplicates([id_col])
+    return docs.join(listed.select(id_col), id_col, "left_anti").select(docs.columns).unionAll(again.select(docs.columns))
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
