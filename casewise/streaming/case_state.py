@@ -1,50 +1,30 @@
 """Streaming per-case summaries: first and last event time and distinct events.
 
-The stream is deduplicated by event id (without a watermark, so a late
-redelivery, however late, is still recognised) and aggregated per case.
-Spark keeps both in its state store, so each micro-batch updates only the
-cases it touches; the checkpoint makes a restart continue without double
-counting.  Each batch publishes the complete summary as a table version.
+Every micro-batch is merged into the case table by the latest delivery of each
+event, so a redelivery that corrects an event's time or case, however late,
+corrects the summary too.  The stream's checkpoint records committed batches;
+a batch replayed after a failure rewrites its own table version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from casewise.functions.time import micros_between
-from casewise.streaming import snapshots
+from casewise.streaming.upsert import upsert_batch
 
 
-def case_summary_stream(events: DataFrame, case_col: str = "case_concept_name", time_col: str = "time_timestamp") -> DataFrame:
-    """Running per-case summary of a stream of deliveries."""
-    unique = events.dropDuplicates(["event_id"])
-    return (
-        unique.where(F.col(case_col).isNotNull())
-        .groupBy(F.col(case_col).alias("case_id"))
-        .agg(
-            F.min(time_col).alias("case_start"),
-            F.max(time_col).alias("case_end"),
-            F.count(F.lit(1)).alias("n_events"),
-        )
-    )
-
-
-def publish_versions(table_dir: str):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("duration_us", micros_between(F.col("case_start"), F.col("case_end")))
-        snapshots.write_version(
-            out.select("case_id", "case_start", "case_end", "duration_us", "n_events"), table_dir, batch_id
-        )
+def run_case_summaries(events: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
+    """Process every available landed file, publishing the summary after each batch.
 
-    return apply
+    The deduplicated events that the summaries come from lie in ``_events``
+    below ``table_dir``.
+    """
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch.sparkSession, batch, f"{table_dir}/_events", table_dir, batch_id)
 
-def run_case_summaries(events: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
-    """Process every available landed file, publishing the summary after each batch."""
     query = (
-        case_summary_stream(events).writeStream.outputMode("complete")
-        .foreachBatch(publish_versions(table_dir))
+        events.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
