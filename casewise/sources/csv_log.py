@@ -25,6 +25,7 @@ from casewise.functions.columns import qcol
 from casewise.functions.time import parse_iso_instant, parse_local_text, parse_utc_text
 from casewise.functions.values import number_text, strip_space
 from casewise.operators.ranking import global_row_index
+from casewise.sources.tables import read_headed_csv
 
 
 @dataclass(frozen=True)
@@ -99,17 +100,14 @@ def read_csv_lines(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     Every field is read as text without trimming; ``line_no`` counts from 2
     (line 1 is the header) in file order.
     """
-    raw = (
-        spark.read.option("sep", sep).option("header", "true").option("inferSchema", "false")
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", None).option("emptyValue", "")
-        .csv(path)
-    )
-    with_file = raw.withColumn("_file", F.input_file_name()).withColumn("_order", F.monotonically_increasing_id())
+    with_file = read_headed_csv(spark, path, {
+        "sep": sep, "header": "true", "inferSchema": "false", "emptyValue": "",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    })
     line = F.row_number().over(Window.partitionBy("_file").orderBy("_order")) + 1
-    fields = [qcol(c) for c in raw.columns]
+    names = [c for c in with_file.columns if c not in ("_file", "_order")]
     return with_file.select(
         F.regexp_extract("_file", r"([^/]+)$", 1).alias("source_file"),
         line.cast("long").alias("line_no"),
-        *[F.coalesce(f, F.lit("")).alias(c) for f, c in zip(fields, raw.columns)],
+        *[F.coalesce(qcol(c), F.lit("")).alias(c) for c in names],
     )

@@ -18,6 +18,7 @@ from casewise.operators.predictions import (
     typed_predictions,
     validate_predictions,
 )
+from casewise.sources.tables import read_headed_csv
 
 CSV_OPTIONS = {
     "header": "true",
@@ -46,17 +47,15 @@ def read_prediction_text(spark: SparkSession, path: str) -> DataFrame:
     ``FileNotFoundError``.
     """
     try:
-        raw = spark.read.options(**CSV_OPTIONS).csv(path)
+        raw = read_headed_csv(spark, path, CSV_OPTIONS).drop("file_name")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             raise FileNotFoundError(path) from err
         raise
-    with_file = raw.withColumn("file_name", F.input_file_name()).withColumn(
-        "_order", F.monotonically_increasing_id()
-    )
+    with_file = raw.withColumnRenamed("_file", "file_name")
     line = F.row_number().over(Window.partitionBy("file_name").orderBy("_order")) + 1
     cols = [c for c in PREDICTION_COLUMNS if c in raw.columns]
-    extra = [c for c in raw.columns if c not in PREDICTION_COLUMNS]
+    extra = [c for c in raw.columns if c not in (*PREDICTION_COLUMNS, "_file", "_order")]
     return with_file.select("file_name", line.cast("long").alias("line_no"), *cols, *extra)
 
 

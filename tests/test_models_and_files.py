@@ -144,6 +144,15 @@ def test_prediction_checks_report_first_failure(spark, tmp_path):
     assert {r["file_name"].rsplit("/", 1)[-1] for r in valid.collect()} == {"good.csv"}
 
 
+def test_prediction_files_are_matched_by_column_name(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text("case_id,y_true,prediction,probability,model\n1,1,0,0.2,m\n")
+    (tmp_path / "c.csv").write_text("model,prediction,y_true,case_id,probability\nm,0,1,2,0.3\nm,1,0,3,0.9\n")
+    got = read_predictions(spark, str(tmp_path)).select("line_no", "case_id", "y_true", "prediction", "probability", "model")
+    assert sorted(map(tuple, got.collect())) == [(2, "1", 1, 0, 0.2, "m"), (2, "2", 1, 0, 0.3, "m"), (3, "3", 0, 1, 0.9, "m")]
+    with pytest.raises(FileNotFoundError):
+        read_prediction_text(spark, str(tmp_path / "none"))
+
+
 def _holds(value, op, target):
     if op in ("<", ">", "<=", ">="):
         if value is None or isinstance(value, str) or is_nan(value):
