@@ -27,7 +27,6 @@ from collections.abc import Sequence
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
@@ -150,7 +149,7 @@ def encode_numeric(log: DataFrame, numeric: Sequence[str] | None = None, keys: S
     rows = F.array(*[
         F.struct(
             F.lit(a).alias("attribute"),
-            *[F.col(f"{a}_{s}").cast("long" if s == "count" else "double").alias(s) for s in NUMERIC_STATS],
+            *[qcol(f"{a}_{s}").cast("long" if s == "count" else "double").alias(s) for s in NUMERIC_STATS],
         )
         for a in numeric
     ])
@@ -162,7 +161,7 @@ def numeric_long(wide: DataFrame, numeric: Sequence[str], keys: Sequence[str] =
     if not numeric:
         return wide.select(*keys, F.lit(None).cast("string").alias("feature"), F.lit(None).cast("double").alias("value")).where(F.lit(False))
     cells = F.array(*[
-        F.struct(F.lit(f"{a}_{s}").alias("feature"), F.col(f"{a}_{s}").cast("double").alias("value"))
+        F.struct(F.lit(f"{a}_{s}").alias("feature"), qcol(f"{a}_{s}").cast("double").alias("value"))
         for a in numeric for s in NUMERIC_STATS
     ])
     return wide.select(*keys, F.inline(cells)).where(F.col("value") != 0.0)
@@ -290,7 +289,10 @@ class CaseEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultPara
             )
             joined = cv.transform(joined)
             inputs.append("_presence")
-        inputs += numeric_feature_names(numeric)
+        # The assembler cannot take names with dots.
+        plain = {f"_n{i}": name for i, name in enumerate(numeric_feature_names(numeric))}
+        joined = joined.select(*keys, *inputs, *[qcol(name).cast("double").alias(n) for n, name in plain.items()])
+        inputs += plain
         assembled = VectorAssembler(inputCols=inputs, outputCol=out).transform(joined)
         return assembled.select(*keys, out)
 
@@ -298,17 +300,16 @@ class CaseEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultPara
         return self.encode(log)
 
 
-def sparse_parts(vector_col: str = "features"):
-    """``indices`` and ``values`` arrays of the non-zero entries of a vector column."""
-    dense = vector_to_array(F.col(vector_col))
-    entries = F.filter(
-        F.transform(dense, lambda x, i: F.struct(i.cast("int").alias("i"), x.alias("x"))),
-        lambda e: e["x"] != 0.0,
-    )
-    return (
-        F.transform(entries, lambda e: e["i"]).alias("indices"),
-        F.transform(entries, lambda e: e["x"]).alias("values"),
-    )
+def encode_cases_sparse(log: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = (CASE,)) -> DataFrame:
+    """``(keys..., indices, values)``: the non-zero features of each key at their vector positions, ascending.
+
+    ``vocabulary`` has ``feature`` and ``index``; other features are left out,
+    and so are keys without any feature.  The long form is joined to it, so
+    neither the vocabulary nor a row as long as it is held anywhere.
+    """
+    placed = encode_cases_long(log, keys).join(vocabulary.select("feature", "index"), "feature")
+    entries = placed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("_entries"))
+    return entries.select(*keys, F.col("_entries.index").alias("indices"), F.col("_entries.value").alias("values"))
 
 
 def start_time_features(durations: DataFrame) -> DataFrame:

@@ -96,9 +96,14 @@ def encode_log_cases(log: DataFrame, labels: DataFrame) -> tuple[enc.CaseEncoder
 def encode_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sparse vector per case (size, indices, values) beside its duration outcome."""
     log = incident_log(spark, data_dir)
-    model, vectors = encode_log_cases(log, duration_outcome_labels(log))
-    indices, values = enc.sparse_parts("features")
-    return vectors.select(CASE, OUTCOME, F.lit(model.size()).cast("int").alias("size"), indices, values)
+    vocabulary = materialized(enc.feature_vocabulary(log), "vocabulary")
+    labels = duration_outcome_labels(log).select(CASE, OUTCOME)
+    encoded = labels.join(enc.encode_cases_sparse(log, vocabulary), CASE, "left")
+    return encoded.select(
+        CASE, OUTCOME, F.lit(vocabulary.count()).cast("int").alias("size"),
+        F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
+        F.coalesce("values", F.array().cast("array<double>")).alias("values"),
+    )
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

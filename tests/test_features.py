@@ -11,6 +11,7 @@ import pytest
 from casewise.operators import encoding as enc
 from casewise.operators import sequences as seq
 from casewise.operators import splits as spl
+from casewise.plans import modelling
 from pyspark.sql import functions as F
 from tests.logs import LOG_ROWS, event_log, is_nan
 
@@ -234,3 +235,22 @@ def test_prefix_features_equal_encoding_of_copied_prefixes(spark, max_len):
         )
 
     assert rows(direct) == rows(copied)
+
+
+def test_encoded_cases_equal_the_vectors(spark, sf0001):
+    log = modelling.incident_log(spark, sf0001)
+    vectors = {r["case_id"]: r["features"] for r in enc.CaseEncoder().fit(log).encode(log).collect()}
+    got = modelling.encode_cases(spark, sf0001).collect()
+    assert len(got) == len(vectors)
+    for r in got:
+        dense = vectors[r["case_id"]].toArray()
+        assert r["size"] == len(dense) and r["indices"] == dense.nonzero()[0].tolist()
+        assert r["values"] == pytest.approx(dense[r["indices"]].tolist())
+
+
+def test_attribute_names_with_dots(spark):
+    log = event_log(spark).withColumnsRenamed({"cost": "cost.total", "product": "product.code"})
+    renamed = {(r["case_id"], r["feature"].replace(".total", "").replace(".code", ""), r["value"]) for r in enc.encode_cases_long(log).collect()}
+    assert renamed == {tuple(r) for r in enc.encode_cases_long(event_log(spark)).collect()}
+    assert enc.encode_numeric(log).where("attribute = 'cost.total'").count() > 0
+    assert enc.CaseEncoder().fit(log).encode(log).count() == enc.encode_numeric(log).select("case_id").distinct().count()
