@@ -242,6 +242,8 @@ def score(model, vectors: DataFrame, model_name: str) -> DataFrame:
     scored = model.transform(vectors.where(F.col("split") == "test")).withColumn(
         "_p1", positive_probability("probability")
     ).withColumn("_pred", F.when(F.col("_p1") > 0.5, 1).otherwise(0))
+    # Written once: the checks and whatever reads the table would each score the cases again.
+    scored = materialized(scored.select(CASE, OUTCOME, "_pred", "_p1"), "scores")
     return assemble(scored, model_name, label_col=OUTCOME, prediction_col="_pred", probability_col="_p1")
 
 
