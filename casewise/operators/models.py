@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol, HasProbabilityCol
@@ -99,6 +99,11 @@ def black_box(features_col: str = "features", label_col: str = "label", seed: in
     )
 
 
+def class_only(features_col: str = "features", label_col: str = "label") -> LinearSVC:
+    """Linear support vector machine: it gives a class, but no probability."""
+    return LinearSVC(featuresCol=features_col, labelCol=label_col, regParam=0.01, maxIter=100)
+
+
 def positive_probability(probability_col: str = "probability") -> Column:
     """P(class 1) from a probability vector; 0.0 when the vector has a single class."""
     arr = vector_to_array(F.col(probability_col))

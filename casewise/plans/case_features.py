@@ -18,6 +18,7 @@ from casewise.operators import sequences as seq
 from casewise.operators.durations import case_durations
 from casewise.operators.labels import duration_outcome_labels
 from casewise.plans.incident import incident_log
+from casewise.settings import materialized
 from casewise.sources.event_log import CASE, OUTCOME
 from casewise.sources.tables import read_table
 
@@ -66,3 +67,20 @@ def encode_case_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     tickets = read_table(spark, data_dir, "incident_cases").withColumnRenamed("case_concept_name", CASE)
     joined = cases.join(tickets, CASE, "inner")
     return enc.trace_attribute_features(joined, CASE_CATEGORICAL, CASE_NUMERIC)
+
+
+def outcome_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of slow cases with and without each attribute value, of events and of tickets."""
+    log = incident_log(spark, data_dir)
+    slow = F.when(F.col(OUTCOME) == 0, 1).otherwise(0).alias("slow")
+    cases = materialized(duration_outcome_labels(log).where(F.col(CASE).isNotNull()).select(CASE, slow), "slow_cases")
+    tickets = read_table(spark, data_dir, "incident_cases").select(F.col("case_concept_name").alias(CASE), F.explode(F.array(*(
+        F.concat(F.lit(f"case:{a}="), F.col(a)) for a in CASE_CATEGORICAL
+    ))).alias("feature")).where("feature is not null").distinct()
+    shown = enc.encode_presence(log).select(CASE, "feature").unionByName(tickets).join(cases, CASE)
+    counts = shown.groupBy("feature").agg(F.count("*").alias("n_with"), F.sum("slow").alias("slow_with"))
+    total = cases.agg(F.count("*").alias("n"), F.coalesce(F.sum("slow"), F.lit(0)).alias("slow")).first()
+    return counts.select(
+        "feature", "n_with", (F.col("slow_with") / F.col("n_with")).alias("slow_share_with"),
+        F.try_divide(F.lit(total["slow"]) - F.col("slow_with"), F.lit(total["n"]) - F.col("n_with")).alias("slow_share_without"),
+    )

@@ -23,6 +23,7 @@ from casewise.operators.metrics import binary_metrics
 from casewise.operators.models import (
     MajorityClassifier,
     black_box,
+    class_only,
     positive_probability,
     white_box,
     with_label,
@@ -237,11 +238,18 @@ def fitted_black_box(prepared: Prepared):
     return encoder, vectors, model
 
 
-def score(model, vectors: DataFrame, model_name: str) -> DataFrame:
-    """Prediction table of ``model`` on the test vectors; class 1 when P(1) > 0.5."""
-    scored = model.transform(vectors.where(F.col("split") == "test")).withColumn(
-        "_p1", positive_probability("probability")
-    ).withColumn("_pred", F.when(F.col("_p1") > 0.5, 1).otherwise(0))
+def score(model, vectors: DataFrame, model_name: str, side: str = "test") -> DataFrame:
+    """Prediction table of ``model`` on the vectors of one side of the split.
+
+    Class 1 when P(1) > 0.5.  A model without probabilities gives its own class
+    and leaves the probability null.
+    """
+    scored = model.transform(vectors.where(F.col("split") == side))
+    if "probability" in scored.columns:
+        scored = scored.withColumn("_p1", positive_probability("probability"))
+        scored = scored.withColumn("_pred", F.when(F.col("_p1") > 0.5, 1).otherwise(0))
+    else:
+        scored = scored.withColumn("_p1", F.lit(None).cast("double")).withColumn("_pred", F.col("prediction").cast("int"))
     # Written once: the checks and whatever reads the table would each score the cases again.
     scored = materialized(scored.select(CASE, OUTCOME, "_pred", "_p1"), "scores")
     return assemble(scored, model_name, label_col=OUTCOME, prediction_col="_pred", probability_col="_p1")
@@ -261,6 +269,55 @@ def score_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return table
 
 
+def score_without_probabilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Test predictions of a model that gives classes only, published with an empty probability."""
+    _, vectors = train_vectors(prepare(spark, data_dir))
+    model = class_only().fit(in_fixed_order(vectors.where(F.col("split") == "train")))
+    table = score(model, vectors, "class_only")
+    write_prediction_csv(table, f"{output_dir or new_run_dir(spark, 'scores')}/predictions")
+    return table
+
+
+def explainable_outcome_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train three models, choose one on the validation cases, test, publish and explain.
+
+    Below ``output_dir``: each model's test predictions with their
+    distributions, the forest's feature importance, and the chosen model with
+    its feature names.
+    """
+    from casewise.operators import explain as ex
+
+    out = output_dir or new_run_dir(spark, "explainable")
+    log = incident_log(spark, data_dir)
+    labels = materialized(duration_outcome_labels(log), "labels")
+    split = materialized(spl.three_way_split(labels.select(CASE, OUTCOME), TEST_SIZE, 0.125, SEED), "split")
+    prepared = Prepared(log, labels, split)
+    encoder, vectors = train_vectors(prepared)
+    train = in_fixed_order(vectors.where(F.col("split") == "train"))
+    models = {"baseline": _majority(prepared), "white_box": white_box().fit(train), "black_box": black_box().fit(train)}
+
+    rows = []
+    for name, model in models.items():
+        validation = binary_metrics(score(model, vectors, name, "validation")).first()
+        table = score(model, vectors, name)
+        publish(table, f"{out}/{name}")
+        test = binary_metrics(table).first()
+        rows.append((name, validation["n"], validation["accuracy"], test["n"], *(test[m] for m in ("accuracy", "precision", "recall", "f1"))))
+    chosen = max(rows, key=lambda r: r[2])[0]  # the first of equals
+
+    models[chosen].write().overwrite().save(f"{out}/chosen_model")
+    names = encoder.vocabulary()
+    spark.createDataFrame(list(enumerate(names)), "feature_index int, feature string").write.mode("overwrite").parquet(f"{out}/feature_names")
+    test = vectors.where(F.col("split") == "test")
+    values = ex.explain_cases(test, ex.forest_nodes(models["black_box"], f"{out}/forest"), ex.mean_vector(train), names)
+    ex.feature_importance(values, test.count()).write.mode("overwrite").parquet(f"{out}/feature_importance")
+    return spark.createDataFrame(
+        [(r[0], r[1], r[2], r[0] == chosen, *r[3:]) for r in rows],
+        "model string, n_validation bigint, validation_accuracy double, chosen boolean, n_test bigint, "
+        "accuracy double, precision double, recall double, f1 double",
+    )
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 metrics of the baseline, white-box and black-box models on the same test cases."""
     prepared = prepare(spark, data_dir)

@@ -1,13 +1,15 @@
-"""First looks at a process: its map, its variants, how long cases take and how many are open."""
+"""First looks at a process: its map, variants and hand-offs, how long cases take and how many are open."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casewise.operators.dedupe import latest_deliveries
 from casewise.plans.incident import case_durations
 from casewise.plans.landing import dedupe_event_log
 from casewise.settings import materialized
+from casewise.sources.tables import read_table
 
 DAY_US = 86_400_000_000
 BAND_SECONDS = 86_400
@@ -44,6 +46,20 @@ def trace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.withColumn("percentage", F.col("n_cases") * 100.0 / F.lit(cases))
 
 
+def group_ping_pong(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a support group gets a case straight back from the group it handed it to."""
+    columns = ("event_id", "case_concept_name", "time_timestamp", "org_group")
+    events = latest_deliveries(read_table(spark, data_dir, "incident_events"), columns, count_as=None)
+    order = Window.partitionBy("case_concept_name").orderBy(F.col("time_timestamp").asc_nulls_last(), "event_id")
+    # The first event of each stay with a group; the windows share one shuffle by case.
+    stays = events.where("case_concept_name is not null and org_group is not null").withColumn(
+        "before", F.lag("org_group").over(order)
+    ).where("before is null or before <> org_group")
+    returns = stays.withColumn("earlier", F.lag("before").over(order)).where("earlier = org_group")
+    per_case = returns.groupBy("org_group", F.col("before").alias("via_group"), "case_concept_name").agg(F.count("*").alias("n"))
+    return per_case.groupBy("org_group", "via_group").agg(F.sum("n").alias("n_returns"), F.count("*").alias("n_cases"))
+
+
 def case_duration_histogram(spark: SparkSession, data_dir: str, band_seconds: int = BAND_SECONDS) -> DataFrame:
     """Cases per duration band, from 0 to the longest duration, empty bands included."""
     band = F.floor(F.col("duration_us") / F.lit(band_seconds * 1_000_000)).cast("bigint")

@@ -85,4 +85,10 @@ JOBS = {
     "trace_variants": process_map.trace_variants,
     "case_duration_histogram": process_map.case_duration_histogram,
     "remaining_cases_by_day": process_map.remaining_cases_by_day,
+    "probability_quality": prediction_files.probability_quality,
+    "group_ping_pong": process_map.group_ping_pong,
+    "outcome_drivers": case_features.outcome_drivers,
+    "score_without_probabilities": modelling.score_without_probabilities,
+    "explainable_outcome_job": modelling.explainable_outcome_job,
+    "xes_file_event_log": xes_logs.xes_file_event_log,
 }

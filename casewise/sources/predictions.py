@@ -25,6 +25,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "inferSchema": "false",
+    # Quotes are doubled, and quoted fields may hold line breaks, as other programs write them.
+    "escape": '"',
+    "multiLine": "true",
 }
 
 
