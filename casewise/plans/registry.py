@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from casewise.plans import case_features, csv_exports, incident, landing, modelling, outcome_rules, prediction_files, prefix_models, process_map, streams, xes_logs
+from casewise.plans import case_features, csv_exports, incident, landing, modelling, outcome_rules, prediction_files, prefix_models, process_map, rolling, streams, xes_logs
 
 JOBS = {
     "load_event_log": incident.event_log,
@@ -90,5 +90,6 @@ JOBS = {
     "outcome_drivers": case_features.outcome_drivers,
     "score_without_probabilities": modelling.score_without_probabilities,
     "explainable_outcome_job": modelling.explainable_outcome_job,
+    "rolling_month_evaluation": rolling.rolling_month_evaluation,
     "xes_file_event_log": xes_logs.xes_file_event_log,
 }
