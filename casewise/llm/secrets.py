@@ -109,11 +109,11 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", **options) -> DataFr
     # Few documents hold any; written out, their list has a known size when it is joined to the texts.
     found = stored(live.where("size(_live) > 0").dropDuplicates(["_key"]), "secrets")
 
-    # Later spans first, so that earlier ones keep their place; what overlaps is cut only once.
-    cut = F.expr(f"""aggregate(reverse(_live), named_struct('text', text, 'upto', cast(length(text) as bigint)),
-        (a, s) -> if(s.start >= a.upto, a, named_struct(
-            'text', concat(substring(a.text, 1, cast(s.start as int)), '{mark}', substring(a.text, cast(least(s.end, a.upto) as int) + 1)),
-            'upto', s.start)), a -> a.text)""")
+    # Spans come in order of their start; those that overlap are replaced as one, up to the furthest end.
+    cut = F.expr(f"""aggregate(_live, named_struct('text', '', 'upto', 0L),
+        (a, s) -> named_struct(
+            'text', if(s.start < a.upto, a.text, concat(a.text, substring(text, cast(a.upto as int) + 1, cast(s.start - a.upto as int)), '{mark}')),
+            'upto', greatest(a.upto, s.end)), a -> concat(a.text, substring(text, cast(a.upto as int) + 1)))""")
     marked = keyed.join(found, "_key", "left")
     return marked.withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(cut)).select(docs.columns)
 
