@@ -3,8 +3,9 @@
 Candidates are assignments to password-like names, access keys, long
 hexadecimal strings and free-standing random-looking strings.  Every
 candidate's hash is counted over the whole corpus by the distinct repositories
-and owners that hold it: a string that many owners share is a copied example,
-one that stays with few is likely a live credential.
+and owners that hold it: a string that many owners share, or that fills many
+repositories of a few owners, is a copied example; one that stays in few places
+is likely a live credential.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from casewise.llm.storage import stored, table
 #: Kinds in the order in which they are listed at the same start.
 KINDS = ("assign", "access", "hex", "random")
 EXAMPLE_OWNERS = 3
+#: Repositories an owner, on average, from which a value is a copied example; an owner's own key is in fewer.
+EXAMPLE_REPOSITORIES = 20
 _ASSIGN = re.compile(r"""(?ia:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
@@ -67,12 +70,14 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def scan_secrets(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     repository_col: str = "doc_id", owner_col: str = "source", example_owners: int = EXAMPLE_OWNERS,
+    example_repositories: int = EXAMPLE_REPOSITORIES,
 ) -> DataFrame:
     """``doc_id`` and ``spans`` of every document: its candidates with their spread.
 
     A span has ``start``, ``end`` (exclusive), ``kind``, the number of distinct
     ``owners`` and ``repositories`` that hold its value, and ``live``: fewer than
-    ``example_owners`` owners have it.  Random-looking strings are reported only
+    ``example_owners`` owners have it, in fewer than ``example_repositories``
+    repositories each on average.  Random-looking strings are reported only
     when live.  A null owner is one owner.  Documents without candidates, and
     null texts, have no spans; rows that repeat stay.
     """
@@ -89,7 +94,7 @@ def scan_secrets(
         .groupBy("hash", "owner").agg(F.count("repository").alias("repositories"))
         .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    live = F.col("owners") < example_owners
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories * F.col("owners"))
     judged = each.select("row", "span.*").join(spread, "hash").where(live | (F.col("kind") < KINDS.index("random")))
     spans = judged.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories", live.alias("live")))).alias("spans"))
     none = F.expr("cast(array() as array<struct<start:bigint,kind:int,end:bigint,owners:bigint,repositories:bigint,live:boolean>>)")
@@ -99,7 +104,7 @@ def scan_secrets(
 def redact_secrets(docs: DataFrame, mark: str = "[secret]", **options) -> DataFrame:
     """``docs`` with every live-looking secret in ``text`` replaced by ``mark``.
 
-    Values that several owners share are examples and stay.  Rows with the same
+    Values that several owners share, or that fill many repositories, are examples and stay.  Rows with the same
     id get the replacements found in their own text.
     """
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
