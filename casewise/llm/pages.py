@@ -43,20 +43,22 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that hold main text, or something else.
 MAIN = frozenset(["article", "main"])
 OTHER = frozenset("nav footer aside form menu dialog".split())
-#: Words in class, id or role that name other content than the article.
-OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notices?|alert|popup|modal|"
+#: Words that name other content than the article.  A class, id or role counts if it consists of them alone.
+_OTHER_WORD = (
+    r"(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notices?|alert|popup|modal|"
     r"newsletter|subscribe|signup|login|search|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|sidebar|side|aside|widget|"
-    r"related|recommended|share|sharing|social|comments?|replies|footer|header|masthead|topbar|toolbar|complementary|contentinfo|dialog)(?:$|[\s_-])",
-    re.I,
+    r"related|recommended|share|sharing|social|comments?|replies|footer|header|masthead|topbar|toolbar|complementary|contentinfo|dialog|hidden)"
 )
+OTHER_NAMES = re.compile(rf"(?<!\S){_OTHER_WORD}(?:[_-]+{_OTHER_WORD})*(?!\S)", re.I)
+#: Names of lists whose entries are often articles of their own, after the page's article.
+LIST_NAMES = re.compile(r"(?<!\S)(?:related|recommended|comments?|replies)(?!\S)", re.I)
 _ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
 _MARKUP = re.compile(
     rf"<!--.*?(?:--\s*>|\Z)|<(?P<hidden>{HIDDEN})\b{_ATTRIBUTES}>.*?(?:</(?P=hidden)\s*>|\Z)"
     rf"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>{_ATTRIBUTES})>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^<>]*\Z", re.I | re.S,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDING = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 
 @dataclass
@@ -68,28 +70,50 @@ class Block:
     main: bool | None
 
 
-def _holds(name: str, attributes: str, above: bool | None) -> bool | None:
-    """Whether an element's content is main text, by its name and attributes; else as above it."""
-    if above is False or name in OTHER or (name == "header" and above is None):
-        return False
-    if attributes:
-        if _HIDING.search(attributes) or any(OTHER_NAMES.search(next(filter(None, m.groups()), "")) for m in _NAMES.finditer(attributes)):
-            return False
-    return True if name in MAIN else above
+@dataclass(eq=False)
+class _Element:
+    """An open element: whether it is hidden, and the class, id and role that name it as other content."""
+
+    name: str
+    above: _Element | None
+    hidden: bool = False
+    names: str = ""
+    main: bool | None = None
+
+    def decide(self) -> None:
+        """Sets ``main``: whether the content is main text, by name and attributes; else as above it."""
+        above = self.above.main if self.above else None
+        if above is False or self.hidden or self.names or self.name in OTHER or (self.name == "header" and above is None):
+            self.main = False
+        else:
+            self.main = True if self.name in MAIN else above
+
+
+def _element(name: str, attributes: str, above: _Element | None) -> _Element:
+    """An element as its tag describes it.  The whole page and its main part are never other content."""
+    if not attributes or name in ("html", "body", "main"):
+        return _Element(name, above)
+    given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+    hidden = given.get("hidden", "until-found").lower() != "until-found" or given.get("aria-hidden", "").lower() == "true"
+    names = " ".join(given[k] for k in ("class", "id", "role") if k in given)
+    return _Element(name, above, hidden or bool(_NOT_SHOWN.search(given.get("style", ""))), names if OTHER_NAMES.search(names) else "")
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of text of a page, in page order; character references are decoded after the markup is gone."""
-    found: list[Block] = []
-    open_: list[tuple[str, bool | None]] = []
+    found: list[tuple[str, int, _Element | None]] = []
+    elements: list[_Element] = []
+    open_: list[_Element] = []
     parts: list[str] = []
     linked = link = at = 0
-    state: bool | None = None
+    articles = False
+
+    holder: _Element | None = None
 
     def flush() -> None:
         nonlocal linked
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            found.append(Block(text, linked, state))
+            found.append((text, linked, holder))
         parts.clear()
         linked = 0
 
@@ -107,22 +131,34 @@ def blocks(page: str) -> list[Block]:
             link = 0 if m["close"] else 1
         if name == "br":
             parts.append(" ")
-        if name in INLINE and not (m["rest"] and name == "span" and _holds(name, m["rest"], state) is False):
-            continue
+        if name in INLINE:
+            # A span is a block if it holds other content; those inside it are kept apart to find its end.
+            inside = name == "span" and bool(open_) and open_[-1].name == "span"
+            if not inside and not (name == "span" and m["rest"] and ((e := _element(name, m["rest"], None)).hidden or e.names)):
+                continue
         flush()
         if m["close"]:
-            if any(name == n for n, _ in open_):
-                while open_.pop()[0] != name:
+            if any(name == e.name for e in open_):
+                while open_.pop().name != name:
                     pass
         elif name not in VOID and not m["rest"].endswith("/"):
-            if name in ("p", "li") and open_ and open_[-1][0] == name:
+            if name in ("p", "li") and open_ and open_[-1].name == name:
                 open_.pop()  # a paragraph or item ends where the next begins
-            open_.append((name, _holds(name, m["rest"], open_[-1][1] if open_ else None)))
-        state = open_[-1][1] if open_ else None
+            if name in MAIN:
+                # What holds an article is not other content, whatever its name; lists of further articles are.
+                for e in open_:
+                    if e.names and not (articles and LIST_NAMES.search(e.names)):
+                        e.names = ""
+                articles |= name == "article"
+            open_.append(_element(name, m["rest"], open_[-1] if open_ else None))
+            elements.append(open_[-1])
+        holder = open_[-1] if open_ else None
         link = 0
     parts.append(page[at:])
     flush()
-    return found
+    for e in elements:
+        e.decide()
+    return [Block(text, n, e.main if e else None) for text, n, e in found]
 
 
 def _by_words(block: Block) -> bool | None:

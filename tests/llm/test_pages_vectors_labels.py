@@ -110,6 +110,24 @@ PAGES = {
 }
 
 
+#: Made up for the test: text that is long enough to be told by its words.
+PROSE = ("it is the text of a page that has to be told by its words and not by what is around it " * 2).strip()
+
+
+@pytest.mark.parametrize("around", [
+    "body class='right-sidebar'", "body class='sidebar'", "div class='has-sidebar'", "body class='overflow-hidden'", "div class='widget'", "div id=search",
+])
+def test_names_around_an_article_do_not_hide_it(around):
+    end = f"</{around.split()[0]}>"
+    comments = "<div class='comments'><article><p>I was first.</p></article></div>"
+    assert pages.main_text(f"<{around}><article><p>Short text.</p></article>{comments}{end}") == "Short text."
+
+
+def test_hidden_parts():
+    assert pages.main_text(f"<div class='overflow-hidden'><p>{PROSE}</p></div><div hidden><p>{PROSE}</p></div><p style='display: none'>{PROSE}</p>") == PROSE
+    assert pages.main_text("<article><p>One <span class='ad'>buy <span>it</span> now</span> two</p></article>") == "One\n\ntwo"
+
+
 @pytest.mark.parametrize("page", PAGES, ids=range(len(PAGES)))
 def test_main_text(page):
     assert pages.main_text(page) == PAGES[page]
