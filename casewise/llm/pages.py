@@ -1,16 +1,17 @@
 """The main text of web pages, by block rules in two passes.
 
-A page is cut into blocks at its block elements.  Where an element says what it
-holds (an article, a menu, an advert), the block is decided by that.  Of the
-others, the first pass decides by length, share of stop words and share of
-linked text; short blocks in between stay open, and the second pass gives them
-the label of the nearest decided neighbour.
+A page is cut into blocks at its block elements.  Menus, adverts and hidden
+parts are left out.  Of all other blocks, in articles or not, the first pass
+decides by length, share of stop words and share of linked text.  What it leaves
+open is main text in an article; elsewhere, the second pass gives it the label
+of the nearest decided neighbour.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from dataclasses import dataclass
 
 import pandas as pd
@@ -43,6 +44,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that hold main text, or something else.
 MAIN = frozenset(["article", "main"])
 OTHER = frozenset("nav footer aside form menu dialog".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words that name other content than the article.  A class, id or role counts if it consists of them alone.
 _OTHER_WORD = (
     r"(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notices?|alert|popup|modal|"
@@ -68,6 +70,7 @@ class Block:
     text: str
     linked: int
     main: bool | None
+    heading: bool = False
 
 
 @dataclass(eq=False)
@@ -158,39 +161,42 @@ def blocks(page: str) -> list[Block]:
     flush()
     for e in elements:
         e.decide()
-    return [Block(text, n, e.main if e else None) for text, n, e in found]
+    return [Block(text, n, e.main if e else None, bool(e) and e.name in HEADINGS) for text, n, e in found]
 
 
 def _by_words(block: Block) -> bool | None:
-    """First pass: main text, something else, or too short to tell."""
-    tokens = block.text.lower().split()
-    if block.linked > MAX_LINK_SHARE * len(block.text):
+    """First pass: main text, something else, or undecided."""
+    if block.main is False:
         return False
+    if block.linked > MAX_LINK_SHARE * len(block.text):
+        return None if block.main and block.heading else False  # an article's title often links to itself
+    tokens = block.text.lower().split()
     stops = sum(t.strip(".,;:!?\"'()") in STOP_WORDS for t in tokens) / len(tokens)
     if len(tokens) >= LONG_WORDS:
-        return stops >= MIN_STOP_SHARE
+        # In an article, few stop words may as well mean a table or another language.
+        return True if stops >= MIN_STOP_SHARE else None if block.main else False
     return True if len(tokens) >= SHORT_WORDS and stops >= 2 * MIN_STOP_SHARE else None
 
 
 def main_blocks(found: list[Block]) -> list[Block]:
     """The blocks that hold main text."""
-    labels = [b.main for b in found]
-    if True not in labels:
-        labels = [_by_words(b) if b.main is None else b.main for b in found]
-        decided = [i for i, label in enumerate(labels) if label is not None]
-        # Second pass; between two equally near neighbours, the one that is main text counts.
-        labels = [
-            label if label is not None or not decided else labels[min(decided, key=lambda d: (abs(d - i), not labels[d]))]
-            for i, label in enumerate(labels)
-        ]
-    return [b for b, label in zip(found, labels) if label]
+    labels = [_by_words(b) for b in found]
+    # Second pass: an article's undecided blocks are its text, others are like the nearest decided one outside
+    # articles.  Between two equally near neighbours, the one that is main text counts.
+    decided = [i for i, label in enumerate(labels) if label is not None and not found[i].main]
+
+    def nearest(i: int) -> bool | None:
+        at = bisect(decided, i)
+        return labels[min(decided[max(0, at - 1):at + 1], key=lambda d: (abs(d - i), not labels[d]))] if decided else None
+
+    final = [label if label is not None else b.main or nearest(i) for i, (b, label) in enumerate(zip(found, labels))]
+    return [b for b, label in zip(found, final) if label]
 
 
 def main_text(page: str | None) -> str:
     """A page's main text: white space inside a block is one space, blocks are joined by an empty line.
 
-    On pages that mark their article, exactly its blocks count, whatever their
-    length.  Null and empty pages, and pages without main text, give "".
+    Null and empty pages, and pages without main text, give "".
     """
     return "\n\n".join(b.text for b in main_blocks(blocks(page))) if page else ""
 

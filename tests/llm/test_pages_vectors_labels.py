@@ -114,6 +114,11 @@ PAGES = {
 PROSE = ("it is the text of a page that has to be told by its words and not by what is around it " * 2).strip()
 
 
+def test_text_outside_and_links_inside_an_article():
+    teaser = "<article><h2><a href='/t'>A teaser</a></h2><p>Read it.</p><ul><li><a href='/u'>Another page</a></li></ul></article>"
+    assert pages.main_text(f"{teaser}<div>{PROSE}</div><p>{PROSE}</p>") == f"A teaser\n\nRead it.\n\n{PROSE}\n\n{PROSE}"
+
+
 @pytest.mark.parametrize("around", [
     "body class='right-sidebar'", "body class='sidebar'", "div class='has-sidebar'", "body class='overflow-hidden'", "div class='widget'", "div id=search",
 ])
