@@ -3,16 +3,19 @@
 Documents longer than a sequence are cut into pieces first.  Pieces are dealt at
 random to groups of bounded size, and each group is packed on its own: a
 best-fit solution is the incumbent, and where the bound on wasted places does not
-prove it optimal, bin completion looks for a better one.  It branches on the
-undominated fillings around the largest piece left and drops every branch
-whose waste already costs a sequence.  A group wastes less than one sequence
-that its neighbours could have filled, a few in ten thousand at most.
+prove it optimal, all pieces are packed anew by filling each sequence as far as
+possible around the largest piece left.  Bin completion then looks for a better
+solution of the emptiest sequences.  It branches on the undominated fillings
+around the largest piece left and drops every branch whose waste already costs a
+sequence.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from operator import neg
 
 import numpy as np
 import pandas as pd
@@ -129,6 +132,62 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
+def fullest(sizes: list[int], left: Counter, room: int) -> list[int]:
+    """The pieces that fill ``room`` best, of ``left`` pieces of each of ``sizes`` (descending); large ones first."""
+    reached, steps = 1, []  # bit n is set when pieces of n places in all exist
+    for size in sizes[bisect_left(sizes, -room, key=neg):]:
+        for _ in range(min(left[size], room // size)):
+            more = (reached | reached << size) & ((2 << room) - 1)
+            if more == reached:
+                break
+            steps.append((size, reached))
+            reached = more
+        if reached >> room:
+            break
+    total, chosen = reached.bit_length() - 1, []
+    for size, before in reversed(steps):
+        if not before >> total & 1:
+            chosen.append(size)
+            total -= size
+    return chosen[::-1]
+
+
+def fill_around_largest(lengths: list[int], capacity: int) -> list[list[int]]:
+    """Bins of ``lengths``, each filled as far as possible around the largest piece left."""
+    left = Counter(lengths)
+    sizes = sorted(left, reverse=True)
+    bins: list[list[int]] = []
+    while sizes:
+        largest = sizes[0]
+        left[largest] -= 1
+        filling = Counter([largest, *fullest(sizes, left, capacity - largest)])
+        left[largest] += 1
+        # The same filling serves as long as there are pieces for it.
+        times = min(left[s] // n for s, n in filling.items())
+        bins += [list(filling.elements()) for _ in range(times)]
+        for size, n in filling.items():
+            left[size] -= n * times
+            if not left[size]:
+                del sizes[bisect_left(sizes, -size, key=neg)]
+    return bins
+
+
+def least_bins(lengths: list[int], capacity: int) -> int:
+    """A number of bins that ``lengths`` need at least.
+
+    For each limit up to half a bin: pieces that leave less room than the limit have
+    a bin of their own, others over half a bin have one each, and what the rest
+    down to the limit has beyond their room needs more.
+    """
+    count = np.bincount(lengths, minlength=capacity + 1)[:capacity + 1]
+    number, places = np.cumsum(count), np.cumsum(count * np.arange(capacity + 1))
+    limit, half = np.arange(1, capacity // 2 + 1), capacity // 2
+    middle = number[capacity - limit] - number[half]
+    room = middle * capacity - (places[capacity - limit] - places[half])
+    more = -(-(places[half] - places[limit - 1] - room) // capacity)
+    return int(max(-(-places[-1] // capacity), number[-1] - number[half] + more.max(initial=0)))
+
+
 def fillings(left: Counter, sizes: list[int], room: int, count: int = FILLINGS) -> list[tuple[int, ...]]:
     """Ways to fill ``room`` from the sizes left, fullest first, that no single larger piece improves."""
     found: set[tuple[int, ...]] = set()
@@ -153,21 +212,23 @@ def fillings(left: Counter, sizes: list[int], room: int, count: int = FILLINGS)
 
 
 def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Bins of ``lengths`` (each from 1 to ``capacity``), as few as best fit and bin completion find.
+    """Bins of ``lengths`` (each from 1 to ``capacity``), as few as best fit, fullest fillings and bin completion find.
 
-    Of the best-fit solution the bins with the most room are opened again, as
-    many as have room for a whole bin, and completed anew; while that saves a
-    bin it is repeated.  When the room is spread over more than REOPENED bins,
-    at most the one bin that the bound leaves open could be saved.
+    A solution that reaches the lower bound is returned at once.  Otherwise, of the
+    better one of best fit and fullest fillings, the REOPENED bins with the most
+    room are opened again and completed anew; while that saves a bin it is repeated.
     """
-    bins = best_fit(lengths, capacity)
-    while True:
+    bins, least = best_fit(lengths, capacity), least_bins(lengths, capacity)
+    if len(bins) > least:
+        bins = min(bins, fill_around_largest(lengths, capacity), key=len)
+    while len(bins) > least:
         bins.sort(key=sum)
         opened = bins[:REOPENED]
         better = complete_bins([x for b in opened for x in b], capacity)
         if len(better) >= len(opened):
-            return bins
+            break
         bins[:REOPENED] = better
+    return bins
 
 
 def complete_bins(lengths: list[int], capacity: int, nodes: int = SEARCH_NODES) -> list[list[int]]:
