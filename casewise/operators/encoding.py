@@ -27,21 +27,25 @@ from collections.abc import Sequence
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
     NumericType,
     StringType,
+    StructField,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
 
 from casewise.functions.columns import qcol
 from casewise.functions.values import nan_to_null
+from casewise.operators.ranking import global_row_index
 from casewise.sources.event_log import CASE, OUTCOME, SEQ, TS
 from casewise.settings import materialized
 
@@ -182,31 +186,19 @@ def feature_vocabulary(log: DataFrame, categorical: Sequence[str] | None = None,
     """Every feature with its vector position: presence features by attribute order
     then binary value order, then six numeric features per numeric attribute.
 
-    Values are ranked within their attribute (one window task per attribute,
-    holding that attribute's distinct values); offsets come from per-attribute
-    counts, a table with one row per attribute.
+    Distinct values are numbered in range partitions, however many an attribute has.
     """
     if categorical is None or numeric is None:
         categorical, numeric = attribute_kinds(log)
-    spark = log.sparkSession
-    values = materialized(distinct_values(log, categorical), "vocabulary")
-    counts = dict(values.groupBy("attribute").count().collect())
-    offsets, total = {}, 0
-    for a in categorical:
-        offsets[a] = total
-        total += counts.get(a, 0)
-    offset_map = F.create_map(*[x for a in categorical for x in (F.lit(a), F.lit(offsets[a]))]) if categorical else None
-    rank = F.row_number().over(Window.partitionBy("attribute").orderBy(F.col("value").cast("binary"))) - 1
-    presence = values.select(
-        (F.element_at(offset_map, F.col("attribute")) + rank).cast("int").alias("index") if offset_map is not None else F.lit(0).alias("index"),
-        feature_name(F.col("attribute"), F.col("value")).alias("feature"),
-        F.col("attribute"),
+    place = F.array_position(F.array(*map(F.lit, categorical)), F.col("attribute")) if categorical else F.lit(0)
+    values = distinct_values(log, categorical).select("attribute", "value", place.alias("_place"))
+    ranked = materialized(global_row_index(values, [F.col("_place"), F.col("value").cast("binary")], "_rank"), "vocabulary")
+    presence = ranked.select(
+        (F.col("_rank") - 1).cast("int").alias("index"), feature_name(F.col("attribute"), F.col("value")).alias("feature"), "attribute"
     )
-    numeric_rows = [
-        (total + i * len(NUMERIC_STATS) + j, f"{a}_{s}", a)
-        for i, a in enumerate(numeric) for j, s in enumerate(NUMERIC_STATS)
-    ]
-    numeric_df = spark.createDataFrame(numeric_rows, "index int, feature string, attribute string")
+    names = [(f"{a}_{s}", a) for a in numeric for s in NUMERIC_STATS]
+    first = ranked.count()
+    numeric_df = log.sparkSession.createDataFrame([(first + i, *name) for i, name in enumerate(names)], "index int, feature string, attribute string")
     return presence.unionByName(numeric_df)
 
 
@@ -312,6 +304,21 @@ def encode_cases_sparse(log: DataFrame, vocabulary: DataFrame, keys: Sequence[st
     return entries.select(*keys, F.col("_entries.index").alias("indices"), F.col("_entries.value").alias("values"))
 
 
+def write_vectors(entries: DataFrame, size: int, path: str) -> DataFrame:
+    """``entries`` written to ``path`` and read back with ``indices`` and ``values`` as one vector column, ``features``.
+
+    A file holds a vector as a struct of its kind (0 for sparse), size, indices
+    and values, so vectors are made from plain columns without a vocabulary in
+    memory.  Null indices give a vector of zeros.
+    """
+    empty = lambda name, kind: F.coalesce(name, F.array().cast(f"array<{kind}>")).alias(name)
+    vector = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"), empty("indices", "int"), empty("values", "double"))
+    others = entries.drop("indices", "values")
+    entries.select(*map(qcol, others.columns), vector.alias("features")).write.mode("overwrite").parquet(path)
+    schema = StructType([*others.schema.fields, StructField("features", VectorUDT())])
+    return entries.sparkSession.read.schema(schema).parquet(path)
+
+
 def start_time_features(durations: DataFrame) -> DataFrame:
     """Hour (0-23), ISO weekday (1 = Monday) and month of each case's start, in UTC."""
     from casewise.functions.time import utc_hour, utc_month, utc_weekday

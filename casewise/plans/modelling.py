@@ -87,19 +87,9 @@ def encode_cases_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.encode_cases_long(incident_log(spark, data_dir))
 
 
-def encode_log_cases(log: DataFrame, labels: DataFrame) -> tuple[enc.CaseEncoderModel, DataFrame]:
-    """Fit the encoder on ``log`` and return per-case vectors with their outcomes."""
-    model = enc.CaseEncoder().fit(log)
-    vectors = model.encode(log).join(labels.select(CASE, OUTCOME), CASE, "left")
-    return model, vectors
-
-
-def encode_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One sparse vector per case (size, indices, values) beside its duration outcome."""
-    log = incident_log(spark, data_dir)
-    vocabulary = materialized(enc.feature_vocabulary(log), "vocabulary")
-    labels = duration_outcome_labels(log).select(CASE, OUTCOME)
-    encoded = labels.join(enc.encode_cases_sparse(log, vocabulary), CASE, "left")
+def encoded_cases(log: DataFrame, labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each labelled case with its outcome, the vocabulary's size, and the places and values of its features."""
+    encoded = labels.select(CASE, OUTCOME).join(enc.encode_cases_sparse(log, vocabulary), CASE, "left")
     return encoded.select(
         CASE, OUTCOME, F.lit(vocabulary.count()).cast("int").alias("size"),
         F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
@@ -107,6 +97,12 @@ def encode_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encode_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sparse vector per case (size, indices, values) beside its duration outcome."""
+    log = incident_log(spark, data_dir)
+    return encoded_cases(log, duration_outcome_labels(log), materialized(enc.feature_vocabulary(log), "vocabulary"))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded stratified 80/20 split of the labelled cases."""
     return prepare(spark, data_dir).split.select(CASE, OUTCOME, "split")
@@ -166,32 +162,33 @@ def publish(table: DataFrame, out_dir: str) -> None:
         distribution(table, "y_true").write.mode("overwrite").parquet(f"{out_dir}/label_distribution")
 
 
-def run_baseline(prepared: Prepared, out_dir: str) -> DataFrame:
-    """Encode, fit the majority model, score the test cases, publish, and report metrics."""
-    # The vocabulary uses all cases, before the split, as the documented pipeline does.
-    encoder, vectors = encode_log_cases(prepared.log, prepared.labels)
+def run_baseline(prepared: Prepared, out_dir: str, model_name: str = "baseline") -> DataFrame:
+    """Encode, fit the majority model, score the test cases, publish, and report metrics.
+
+    Everything is written below ``out_dir``: ``feature_names``, ``encoded_cases``,
+    ``predictions``, both distributions and ``metrics``.
+    """
     spark = prepared.log.sparkSession
-    vectors.write.mode("overwrite").parquet(f"{out_dir}/encoded_cases")
-    vectors = spark.read.parquet(f"{out_dir}/encoded_cases")
-    names = list(enumerate(encoder.vocabulary()))
-    spark.createDataFrame(names, "feature_index int, feature string").write.mode("overwrite").parquet(f"{out_dir}/feature_names")
-    test_vectors = vectors.join(prepared.cases("test").select(CASE), CASE, "left_semi")
-    model = _majority(prepared)
-    scored = model.transform(test_vectors).withColumn("_p1", positive_probability("probability"))
-    table = materialized(assemble(scored, "baseline", label_col=OUTCOME, probability_col="_p1"), "baseline")
+    # The vocabulary uses all cases, before the split, as the documented pipeline does.
+    enc.feature_vocabulary(prepared.log).write.mode("overwrite").parquet(f"{out_dir}/feature_names")
+    vocabulary = spark.read.parquet(f"{out_dir}/feature_names")
+    encoded_cases(prepared.log, prepared.labels, vocabulary).write.mode("overwrite").parquet(f"{out_dir}/encoded_cases")
+    table = materialized(majority_predictions(prepared, model_name), "baseline")
     publish(table, out_dir)
-    m = binary_metrics(table).first()
-    n_test = table.count()
-    n_cases = prepared.labels.count()
+    test = binary_metrics(table).first()
+    outcomes = {r[OUTCOME]: r["count"] for r in prepared.cases("train").groupBy(OUTCOME).count().collect()}
+    n_train = sum(outcomes.values())
     row = (
-        n_cases, n_cases - n_test, n_test, model.getOrDefault("majorityClass"),
-        m["accuracy"], m["precision"], m["recall"], m["f1"],
+        n_train + test["n"], n_train, test["n"], min(outcomes, key=lambda outcome: (-outcomes[outcome], outcome)),
+        *(test[m] for m in ("accuracy", "precision", "recall", "f1")),
     )
-    return prepared.log.sparkSession.createDataFrame(
+    metrics = spark.createDataFrame(
         [row],
         "n_cases bigint, n_train bigint, n_test bigint, majority_class int, "
         "accuracy double, precision double, recall double, f1 double",
     )
+    metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    return metrics
 
 
 def baseline_outcome_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -200,26 +197,26 @@ def baseline_outcome_job(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def train_vectors(prepared: Prepared):
-    """Encoder fitted on training cases only, and vectors of training and test cases."""
-    encoder = enc.CaseEncoder().fit(prepared.events_of("train"))
-    vectors = encoder.encode(prepared.log).join(prepared.split.select(CASE, OUTCOME, "split"), CASE)
-    vectors = materialized(with_label(vectors), "vectors")
-    return encoder, vectors
+    """Vocabulary of the training cases, and labelled vectors of all cases of the split."""
+    vocabulary = materialized(enc.feature_vocabulary(prepared.events_of("train")), "vocabulary")
+    rows = prepared.split.select(CASE, OUTCOME, "split").join(enc.encode_cases_sparse(prepared.log, vocabulary), CASE, "left")
+    spark = prepared.log.sparkSession
+    return vocabulary, enc.write_vectors(with_label(rows), vocabulary.count(), new_run_dir(spark, "vectors"))
 
 
 def fitted_white_box(prepared: Prepared):
-    encoder, vectors = train_vectors(prepared)
+    vocabulary, vectors = train_vectors(prepared)
     model = white_box().fit(vectors.where(F.col("split") == "train"))
-    return encoder, vectors, model
+    return vocabulary, vectors, model
 
 
 def fit_white_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic-regression coefficient of every training-vocabulary feature, and the intercept."""
-    encoder, _, model = fitted_white_box(prepare(spark, data_dir))
-    names = encoder.vocabulary()
-    coefficients = model.coefficients.toArray().tolist()
-    rows = list(zip(names, coefficients)) + [("(intercept)", float(model.intercept))]
-    return spark.createDataFrame(rows, "feature string, coefficient double")
+    vocabulary, _, model = fitted_white_box(prepare(spark, data_dir))
+    coefficients = list(enumerate(model.coefficients.toArray().tolist()))
+    named = vocabulary.join(spark.createDataFrame(coefficients, "index int, coefficient double"), "index")
+    intercept = spark.createDataFrame([("(intercept)", float(model.intercept))], "feature string, coefficient double")
+    return named.select("feature", "coefficient").unionAll(intercept)
 
 
 def in_fixed_order(rows: DataFrame) -> DataFrame:
@@ -233,9 +230,9 @@ def in_fixed_order(rows: DataFrame) -> DataFrame:
 
 
 def fitted_black_box(prepared: Prepared):
-    encoder, vectors = train_vectors(prepared)
+    vocabulary, vectors = train_vectors(prepared)
     model = black_box().fit(in_fixed_order(vectors.where(F.col("split") == "train")))
-    return encoder, vectors, model
+    return vocabulary, vectors, model
 
 
 def score(model, vectors: DataFrame, model_name: str, side: str = "test") -> DataFrame:
@@ -292,7 +289,7 @@ def explainable_outcome_job(spark: SparkSession, data_dir: str, output_dir: str
     labels = materialized(duration_outcome_labels(log), "labels")
     split = materialized(spl.three_way_split(labels.select(CASE, OUTCOME), TEST_SIZE, 0.125, SEED), "split")
     prepared = Prepared(log, labels, split)
-    encoder, vectors = train_vectors(prepared)
+    vocabulary, vectors = train_vectors(prepared)
     train = in_fixed_order(vectors.where(F.col("split") == "train"))
     models = {"baseline": _majority(prepared), "white_box": white_box().fit(train), "black_box": black_box().fit(train)}
 
@@ -306,11 +303,10 @@ def explainable_outcome_job(spark: SparkSession, data_dir: str, output_dir: str
     chosen = max(rows, key=lambda r: r[2])[0]  # the first of equals
 
     models[chosen].write().overwrite().save(f"{out}/chosen_model")
-    names = encoder.vocabulary()
-    spark.createDataFrame(list(enumerate(names)), "feature_index int, feature string").write.mode("overwrite").parquet(f"{out}/feature_names")
+    vocabulary.write.mode("overwrite").parquet(f"{out}/feature_names")
     test = vectors.where(F.col("split") == "test")
-    values = ex.explain_cases(test, ex.forest_nodes(models["black_box"], f"{out}/forest"), ex.mean_vector(train), names)
-    ex.feature_importance(values, test.count()).write.mode("overwrite").parquet(f"{out}/feature_importance")
+    paths = ex.leaf_paths(ex.forest_nodes(models["black_box"], f"{out}/forest"))
+    ex.feature_importance(test, paths, ex.mean_vector(train), vocabulary).write.mode("overwrite").parquet(f"{out}/feature_importance")
     return spark.createDataFrame(
         [(r[0], r[1], r[2], r[0] == chosen, *r[3:]) for r in rows],
         "model string, n_validation bigint, validation_accuracy double, chosen boolean, n_test bigint, "
@@ -321,7 +317,7 @@ def explainable_outcome_job(spark: SparkSession, data_dir: str, output_dir: str
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 metrics of the baseline, white-box and black-box models on the same test cases."""
     prepared = prepare(spark, data_dir)
-    encoder, vectors = train_vectors(prepared)
+    _, vectors = train_vectors(prepared)
     train = vectors.where(F.col("split") == "train")
     tables = [
         majority_predictions(prepared),
@@ -337,42 +333,35 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explained_black_box(prepared: Prepared, work_dir: str):
-    """The fitted forest, its trees, the training-mean background and the test vectors."""
+    """The training vocabulary, the forest's trees, the mean training vector and the test vectors."""
     from casewise.operators import explain as ex
 
-    encoder, vectors, model = fitted_black_box(prepared)
+    vocabulary, vectors, model = fitted_black_box(prepared)
     trees = ex.forest_nodes(model, f"{work_dir}/forest")
     background = ex.mean_vector(vectors.where(F.col("split") == "train"))
-    test = vectors.where(F.col("split") == "test")
-    return encoder, model, trees, background, test
+    return vocabulary, trees, background, vectors.where(F.col("split") == "test")
 
 
 def explain_cases(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Exact Shapley values of the forest's class-1 probability per test case and feature."""
     from casewise.operators import explain as ex
 
-    encoder, _, trees, background, test = explained_black_box(
-        prepare(spark, data_dir), work_dir or new_run_dir(spark, "explain")
-    )
-    return ex.explain_cases(test, trees, background, encoder.vocabulary())
+    vocabulary, trees, background, test = explained_black_box(prepare(spark, data_dir), work_dir or new_run_dir(spark, "explain"))
+    return ex.explain_cases(test, ex.leaf_paths(trees), background, vocabulary)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Features ranked by mean absolute Shapley value over the explained test cases."""
     from casewise.operators import explain as ex
 
-    encoder, _, trees, background, test = explained_black_box(
-        prepare(spark, data_dir), work_dir or new_run_dir(spark, "importance")
-    )
-    values = ex.explain_cases(test, trees, background, encoder.vocabulary())
-    return ex.feature_importance(values, test.count())
+    vocabulary, trees, background, test = explained_black_box(prepare(spark, data_dir), work_dir or new_run_dir(spark, "importance"))
+    return ex.feature_importance(test, ex.leaf_paths(trees), background, vocabulary)
 
 
 def explain_lime(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Local linear surrogates of the forest's class-1 probability per test case."""
     from casewise.operators import explain as ex
 
-    encoder, _, trees, _, test = explained_black_box(
-        prepare(spark, data_dir), work_dir or new_run_dir(spark, "lime")
-    )
-    return ex.explain_lime(test, trees, encoder.vocabulary())
+    vocabulary, trees, _, test = explained_black_box(prepare(spark, data_dir), work_dir or new_run_dir(spark, "lime"))
+    names = [r["feature"] for r in vocabulary.orderBy("index").collect()]
+    return ex.explain_lime(test, trees, names)

@@ -46,4 +46,5 @@ def test_baseline_writes_its_features(spark, sf0001, tmp_path):
     cases = spark.read.parquet(str(tmp_path / "encoded_cases"))
     names = spark.read.parquet(str(tmp_path / "feature_names"))
     assert cases.count() == result.n_cases
-    assert cases.first()["features"].size == names.count() > 0
+    assert cases.first()["size"] == names.count() > 0
+    assert spark.read.parquet(str(tmp_path / "metrics")).collect() == [result]

@@ -93,16 +93,24 @@ def _brute_shapley(trees, x, bg):
     return phi
 
 
-def test_tree_shapley_is_exact(spark, tmp_path):
+def _split_shapley(paths, x, bg):
+    """Values of all features; those the forest never splits on have none."""
+    phi = np.zeros(len(x))
+    phi[paths.features] = xpl.shapley_values(paths, x[None, paths.features], bg[paths.features])[0]
+    return phi
+
+
+def test_shapley_values_are_exact(spark, tmp_path):
     train = _separable(spark, 300, 3)
     model = black_box().setNumTrees(5).setMaxDepth(4).fit(train)
     trees = xpl.forest_nodes(model, str(tmp_path / "forest"))
     rows = model.transform(train).select("features", positive_probability().alias("p1")).limit(20).collect()
     bg = np.asarray(xpl.mean_vector(train))
+    paths = xpl.leaf_paths(trees)
     for r in rows:
         x = r["features"].toArray()
         assert xpl.forest_probability(trees, x) == pytest.approx(r["p1"])
-        phi = xpl.tree_shapley(trees, x, bg)
+        phi = _split_shapley(paths, x, bg)
         assert phi.sum() == pytest.approx(xpl.forest_probability(trees, x) - xpl.forest_probability(trees, bg))
         assert phi == pytest.approx(_brute_shapley(trees, x, bg), abs=1e-9)
 
@@ -214,21 +222,41 @@ def test_latest_delivery_wins(spark):
     assert got == {1: ("b", 3), 2: ("x", 1), 3: (None, 2)}
 
 
-def test_explain_cases_returns_every_differing_feature(spark, tmp_path):
+@pytest.fixture(scope="module")
+def explained(spark, tmp_path_factory):
+    """A small forest, cases, and the exact value of each feature in which a case differs from the background."""
     train = _separable(spark, 200, 4)
     model = black_box().setNumTrees(4).setMaxDepth(3).fit(train)
-    trees = xpl.forest_nodes(model, str(tmp_path / "forest"))
+    trees = xpl.forest_nodes(model, str(tmp_path_factory.mktemp("forest")))
     bg = np.asarray(xpl.mean_vector(train))
     names = ["a", "b", "c", "a_high"]
-    cases = train.limit(30)
-    got = {(r["case_id"], r["feature"]): r["shap_value"] for r in xpl.explain_cases(cases, trees, bg, names).collect()}
     want = {}
+    cases = spark.createDataFrame(train.limit(30).collect(), train.schema)
     for r in cases.collect():
-        x = r["features"].toArray()
-        phi = xpl.tree_shapley(trees, x, bg)
-        for j in range(len(x)):
-            if x[j] != bg[j]:
-                want[(r["case_id"], names[j])] = phi[j]
-    assert got.keys() == want.keys()
-    for k, v in want.items():
-        assert got[k] == pytest.approx(v)
+        phi = _brute_shapley(trees, r["features"].toArray(), bg)
+        want |= {(r["case_id"], name): phi[j] for j, name in enumerate(names) if r["features"][j] != bg[j]}
+    return xpl.leaf_paths(trees), bg, spark.createDataFrame(list(enumerate(names)), "index int, feature string"), cases, want
+
+
+def test_explain_cases_returns_every_differing_feature(explained):
+    paths, bg, vocabulary, cases, want = explained
+    got = {(r["case_id"], r["feature"]): r["shap_value"] for r in xpl.explain_cases(cases, paths, bg, vocabulary).collect()}
+    assert got == pytest.approx(want, abs=1e-9)
+
+
+def test_feature_importance_is_the_mean_size_of_values(explained):
+    paths, bg, vocabulary, cases, want = explained
+    sizes = {}
+    for (_, feature), value in want.items():
+        sizes[feature] = sizes.get(feature, 0) + abs(value) / 30
+    found = xpl.feature_importance(cases, paths, bg, vocabulary).orderBy("rank").collect()
+    assert {r["feature"]: r["importance"] for r in found} == pytest.approx(sizes, abs=1e-9)
+    assert [r["rank"] for r in found] == [1, 2, 3, 4] and [r["importance"] for r in found] == sorted((r["importance"] for r in found), reverse=True)
+    assert xpl.feature_importance(cases.limit(0), paths, bg, vocabulary).collect() == []
+
+
+def test_a_forest_without_splits_explains_nothing(explained):
+    _, bg, vocabulary, cases, want = explained
+    leaf = {"left": np.array([-1]), "right": np.array([-1]), "feature": np.array([-1]), "threshold": np.zeros(1), "value": np.ones(1)}
+    got = xpl.explain_cases(cases, xpl.leaf_paths([leaf]), bg, vocabulary).collect()
+    assert {(r["case_id"], r["feature"]) for r in got} == want.keys() and {r["shap_value"] for r in got} == {0.0}

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
+
+import pytest
 
 from casewise.sources import xes
+from casewise.plans.xes_logs import write_event_table
 from casewise.sources.csv_log import ingest_csv_lines, read_csv_lines
+from casewise.sources.xes_files import read_xes_files
 
 # A made-up XES log: two traces with events, a repeated event key, an offset
 # time, a malformed time and a trace without events.
@@ -50,7 +55,7 @@ def _utc(*args):
 def test_xes_traces_flatten_to_events(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "small.xes").write_text(XES_TEXT)
-    traces = xes.read_xes(spark, str(tmp_path / "logs"))
+    traces = read_xes_files(spark, str(tmp_path / "logs")).traces
     assert traces.count() == 3
     events = xes.flatten_traces(traces).collect()
     got = [(r["case_id"], r["event_pos"], r["activity"], r["org_resource"]) for r in sorted(events, key=lambda r: (r["trace_pos"], r["event_pos"]))]
@@ -68,7 +73,7 @@ def test_xes_traces_flatten_to_events(spark, tmp_path):
 def test_xes_schema_and_time_report(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "small.xes").write_text(XES_TEXT)
-    traces = xes.read_xes(spark, str(tmp_path / "logs"))
+    traces = read_xes_files(spark, str(tmp_path / "logs")).traces
     schema = {(r["level"], r["key"]): r["spark_type"] for r in xes.discover_schema(traces).collect()}
     assert schema[("event", "cost")] == "double"
     assert schema[("event", "urgent")] == "boolean"
@@ -78,6 +83,64 @@ def test_xes_schema_and_time_report(spark, tmp_path):
     assert report == {"2024-01-01T10:00:00+01:00": True, "2024-01-01T12:30:00.250Z": True, "not a time": False}
 
 
+# Made up for the test: a namespace, comments that hold traces, a key of two kinds, and markup of several shapes.
+ODD_XES = """<log xmlns="http://www.xes-standard.org/"><!-- <trace><event/></trace> <trace/> -->
+<trace/><trace
+ ><int key="k" value="1"/><string value=" R&amp;D --> &#233; " key="concept:name"/><string key="k" value="2"/>
+<!-- old: <trace> --><event><string key="Note" value="A"/><string key="note" value="b"/></event></trace ><!-- <trace --></log>
+ """
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "2k"])
+def test_xes_files_however_they_are_split(spark, tmp_path, split_bytes):
+    folder = tmp_path / "logs"
+    (folder / "older").mkdir(parents=True)
+    many = "".join(f'<trace><string key="concept:name" value="c{i}"/></trace>' for i in range(400))
+    (folder / "many.xes").write_text(f"<log>{many}</log>")
+    (folder / "odd.xes").write_text(ODD_XES)
+    (folder / "cut off.xes").write_text(XES_TEXT[:-30])
+    (folder / "notes.txt").write_text("no log")
+    (folder / "older" / "packed.xes.gz").write_bytes(gzip.compress(XES_TEXT.encode()))
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        files = read_xes_files(spark, str(folder))
+        rows = {(r.log_file, r.trace_pos): (xes_attributes(r.attrs), [xes_attributes(e.attrs) for e in r.events]) for r in files.traces.collect()}
+        cut_off = {r.log_file for r in files.cut_off.collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert cut_off == {"cut off.xes", "notes.txt"}
+    assert [rows.pop(("many.xes", i)) for i in range(400)] == [([("concept:name", "string", f"c{i}")], []) for i in range(400)]
+    assert rows.pop(("odd.xes", 0)) == ([], [])
+    assert rows.pop(("odd.xes", 1)) == (
+        [("k", "int", "1"), ("concept:name", "string", " R&D --> é "), ("k", "string", "2")],
+        [[("Note", "string", "A"), ("note", "string", "b")]],
+    )
+    assert {key: len(events) for key, (_, events) in rows.items()} == {("packed.xes.gz", 0): 2, ("packed.xes.gz", 1): 1, ("packed.xes.gz", 2): 0}
+
+
+def xes_attributes(attrs):
+    return [tuple(a) for a in attrs]
+
+
+def test_keys_that_differ_by_case_get_columns_of_their_own(spark, tmp_path):
+    (tmp_path / "odd.xes").write_text(ODD_XES)
+    traces = read_xes_files(spark, str(tmp_path / "odd.xes")).traces
+    row = write_event_table(traces, str(tmp_path / "events")).first()
+    assert (row["Note"], row["note (2)"], row["case:k"]) == ("A", "b", "1")
+
+
+def test_paths_without_a_log_are_errors(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_xes_files(spark, str(tmp_path / "none"))
+    (tmp_path / "notes.txt").write_text("no log")
+    with pytest.raises(ValueError, match="no XES log"):
+        read_xes_files(spark, str(tmp_path))
+
+
 # Made-up export lines: good rows in the three time forms, a repeated header,
 # blank case and activity, an impossible date and a comma decimal amount.
 CSV_TEXT = """case_ref;step;stamp;actor;amount
