@@ -292,18 +292,23 @@ class CaseEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultPara
         return self.encode(log)
 
 
-def encode_cases_sparse(log: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = (CASE,)) -> DataFrame:
-    """``(keys..., indices, values)``: the non-zero features of each key at their vector positions, ascending.
+def placed_features(long: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = (CASE,)) -> DataFrame:
+    """``(keys..., indices, values)``: the features of each key in ``long`` at their vector positions, ascending.
 
     ``vocabulary`` has ``feature`` and ``index``; other features are left out,
     and so are keys without any feature.  The long form is joined to it, so
     neither the vocabulary nor a row as long as it is held anywhere.
     """
-    placed = encode_cases_long(log, keys).join(vocabulary.select("feature", "index"), "feature")
+    placed = long.join(vocabulary.select("feature", "index"), "feature")
     entries = placed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("_entries"))
     return entries.select(*keys, F.col("_entries.index").alias("indices"), F.col("_entries.value").alias("values"))
 
 
+def encode_cases_sparse(log: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The non-zero features of each case at their vector positions."""
+    return placed_features(encode_cases_long(log), vocabulary)
+
+
 def write_vectors(entries: DataFrame, size: int, path: str) -> DataFrame:
     """``entries`` written to ``path`` and read back with ``indices`` and ``values`` as one vector column, ``features``.
 

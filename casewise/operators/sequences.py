@@ -1,16 +1,15 @@
 """Order-aware views of a case: event positions, prefixes and directly-follows pairs.
 
-Events of a case are ordered by time, then order key, nulls last.  Positions
-come from a distributed row index over ``(case_id, ts, event_seq)``: rows are
-range partitioned on that key, so even a case holding a large share of all
-events is spread over several tasks instead of being sorted by one.  A
-case's first index is a grouped minimum, and an event's position is its
-index minus that minimum.
+Events of a case are ordered by time, then order key, nulls last.  Prefixes
+need only the first events of each case.  Pairs need all, so they come from a
+distributed row index over ``(case_id, ts, event_seq)``: rows are range
+partitioned on that key, so even a case holding a large share of all events is
+spread over several tasks instead of being sorted by one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewise.operators.ranking import global_row_index
@@ -28,26 +27,24 @@ def indexed_events(log: DataFrame) -> DataFrame:
     return global_row_index(log.where(F.col(CASE).isNotNull()), _order(), "_g")
 
 
-def positioned_events(log: DataFrame) -> DataFrame:
-    """Events with ``pos`` (1-based position in their case) and ``n_events`` (case length)."""
-    indexed = indexed_events(log)
-    bounds = indexed.groupBy(CASE).agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("n_events"))
-    return (
-        indexed.join(bounds, CASE)
-        .withColumn("pos", (F.col("_g") - F.col("_first") + 1).cast("int"))
-        .drop("_first")
-    )
+def first_events(log: DataFrame, max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
+    """The first ``max_len`` events of each non-null case with ``pos``, their position from 1, and ``n_events``, how many they are.
+
+    Spark keeps only the first rows of each case before it exchanges them, so a
+    case of any size costs a task no more than ``max_len`` rows a partition.
+    """
+    case = Window.partitionBy(CASE)
+    numbered = log.where(F.col(CASE).isNotNull()).withColumn("pos", F.row_number().over(case.orderBy(*_order()[1:])))
+    return numbered.where(F.col("pos") <= max_len).withColumn("n_events", F.count("*").over(case))
 
 
 def prefix_events(log: DataFrame, max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
     """Every event of every prefix: one row per ``(case_id, prefix_len, pos)``.
 
-    The event at position ``pos`` belongs to prefixes ``pos..min(n, max_len)``,
+    The event at position ``pos`` belongs to prefixes ``pos..n_events``,
     so rows grow at most ``max_len`` times per event.
     """
-    positioned = positioned_events(log).where(F.col("pos") <= max_len)
-    upper = F.least(F.col("n_events"), F.lit(max_len)).cast("int")
-    return positioned.withColumn("prefix_len", F.explode(F.sequence(F.col("pos"), upper))).drop("_g")
+    return first_events(log, max_len).withColumn("prefix_len", F.explode(F.sequence(F.col("pos"), F.col("n_events").cast("int"))))
 
 
 def case_prefixes(log: DataFrame, max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
@@ -92,13 +89,11 @@ def prefix_features_long(log: DataFrame, max_len: int = DEFAULT_MAX_LEN, exclude
     ``1..k``; only the first ``max_len`` events of a case take part, so each
     window partition holds at most ``max_len`` rows however large the case.
     """
-    from pyspark.sql import Window
-
     from casewise.functions.columns import qcol
     from casewise.operators import encoding as enc
 
-    positioned = positioned_events(log).where(F.col("pos") <= max_len).drop("_g")
-    upper = F.least(F.col("n_events"), F.lit(max_len)).cast("int")
+    positioned = first_events(log, max_len)
+    upper = F.col("n_events").cast("int")
     skip = tuple(enc.NOT_FEATURES) + (CASE, "pos", "n_events") + tuple(exclude)
     categorical, numeric = enc.attribute_kinds(positioned, exclude=skip)
     parts = []

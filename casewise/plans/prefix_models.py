@@ -21,7 +21,7 @@ from casewise.operators.metrics import binary_metrics
 from casewise.operators.models import positive_probability, white_box, with_label
 from casewise.plans.incident import incident_log
 from casewise.sources.event_log import CASE, OUTCOME
-from casewise.settings import materialized
+from casewise.settings import materialized, new_run_dir
 
 PENALTIES = (0.1, 0.01, 0.001)
 # Candidate models fitted at once; each fit is a chain of small distributed jobs,
@@ -31,11 +31,13 @@ TUNING_PARALLELISM = len(PENALTIES)
 
 def prefix_vectors(log: DataFrame, split: DataFrame, max_len: int = seq.DEFAULT_MAX_LEN) -> DataFrame:
     """Vectors of every ``(case_id, prefix_len)`` with the case's outcome, split and label."""
+    spark, keys = log.sparkSession, [CASE, "prefix_len"]
     train_events = log.join(split.where(F.col("split") == "train").select(CASE), CASE, "left_semi")
-    encoder = enc.CaseEncoder().fit(train_events)
-    rows = seq.prefix_events(log, max_len)
-    vectors = encoder.encode(rows, keys=(CASE, "prefix_len"))
-    return with_label(vectors.join(split.select(CASE, OUTCOME, "split"), CASE))
+    vocabulary = materialized(enc.feature_vocabulary(train_events), "vocabulary")
+    # Each of the first events ends one prefix.
+    prefixes = seq.first_events(log, max_len).select(CASE, F.col("pos").alias("prefix_len")).join(split.select(CASE, OUTCOME, "split"), CASE)
+    entries = enc.placed_features(seq.prefix_features_long(log, max_len), vocabulary, keys)
+    return enc.write_vectors(with_label(prefixes.join(entries, keys, "left")), vocabulary.count(), new_run_dir(spark, "prefix_vectors"))
 
 
 def _accuracy(scored: DataFrame) -> float:
@@ -78,7 +80,7 @@ def prefix_model_predictions(log: DataFrame) -> DataFrame:
     """Test-prefix predictions of the tuned prefix model."""
     labels = duration_outcome_labels(log)
     split = materialized(spl.three_way_split(labels.select(CASE, OUTCOME)), "split")
-    vectors = materialized(prefix_vectors(log, split), "vectors")
+    vectors = prefix_vectors(log, split)
     train = vectors.where(F.col("split") == "train")
     validation = vectors.where(F.col("split") == "validation")
     best = tune_penalty(train, validation)
