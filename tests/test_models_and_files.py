@@ -178,7 +178,9 @@ def test_rule_labels_match_python(spark):
         "resource": [("org_resource", "contains", "r1"), ("cost", ">=", "10")],
         "empty": [],
     }
-    got = {(r["rule_set"], r["case_id"]): r["outcome"] for r in rl.label_by_rules(log, sets).collect()}
+    rules = spark.createDataFrame([(name, *rule) for name, rules in sets.items() for rule in rules], "rule_set string, feature string, operator string, value string")
+    names = spark.createDataFrame([(name,) for name in sets], "rule_set string")
+    got = {(r["rule_set"], r["case_id"]): r["outcome"] for r in rl.label_by_rules(log, rules, names).collect()}
     cols = {"activity": 1, "org_resource": 4, "cost": 6, "vip": 7}
     targets = {
         "cheap_fast": [("cost", "<", 3.0), ("activity", "==", "Completed")],
@@ -194,6 +196,19 @@ def test_rule_labels_match_python(spark):
             assert got[(name, case)] == int(want), (name, case)
 
 
+def test_many_rules_are_joined_not_collected(spark):
+    """A hundred thousand sets that each ask for a resource and a cost."""
+    rules = spark.range(100_000).selectExpr("cast(id as string) as rule_set", "inline(array(('org_resource', '==', concat('r', id)), ('cost', '>=', cast(id as string)))) as (feature, operator, value)")
+    found = rl.label_by_rules(event_log(spark), rules)
+    cases = {r[0] for r in LOG_ROWS if r[0] is not None}
+    assert found.count() == 100_000 * len(cases)
+    want = {
+        (str(i), c) for i in range(10) for c in cases
+        if any(r[4] == f"r{i}" for r in LOG_ROWS if r[0] == c) and any(_holds(r[6], ">=", i) for r in LOG_ROWS if r[0] == c)
+    }
+    assert want and {(r["rule_set"], r["case_id"]) for r in found.where("outcome = 1").collect()} == want
+
+
 def test_rule_validation_reports_first_problem(spark):
     rules = spark.createDataFrame(
         [
