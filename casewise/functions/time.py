@@ -17,9 +17,12 @@ ISO_OFFSET_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d
 ISO_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
-def parse_iso_instant(text: Column, max_fraction_digits: int = 6) -> Column:
-    """Instant of an ISO time with an explicit offset; null when malformed or impossible."""
-    pattern = ISO_OFFSET_PATTERN.replace("1,6", f"1,{max_fraction_digits}")
+def parse_iso_instant(text: Column, fraction_digits: str = "1,6") -> Column:
+    """Instant of an ISO time with an explicit offset; null when malformed or impossible.
+
+    A fraction of a second may be missing, else it has ``fraction_digits``: a number or a range.
+    """
+    pattern = ISO_OFFSET_PATTERN.replace("1,6", fraction_digits)
     return F.when(
         text.rlike(pattern), F.try_to_timestamp(text, F.lit(ISO_OFFSET_FORMAT))
     )
@@ -31,8 +34,10 @@ def parse_utc_text(text: Column, fmt: str) -> Column:
 
 
 def parse_local_text(text: Column, fmt: str, zone: str) -> Column:
-    """Instant of a wall-clock time written in the time zone ``zone``."""
-    return F.try_to_timestamp(F.concat(text, F.lit(" " + zone)), F.lit(fmt + " VV"))
+    """Instant of a wall-clock time written in the time zone ``zone``; null for one that clocks skip in spring."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" " + zone)), F.lit(fmt + " VV"))
+    # A skipped time is read as another one, which the clock in ``zone`` then shows.
+    return F.when(F.from_utc_timestamp(instant, zone) == parse_utc_text(text, fmt), instant)
 
 
 def micros_between(start: Column, end: Column) -> Column:

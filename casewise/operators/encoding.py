@@ -314,12 +314,14 @@ def write_vectors(entries: DataFrame, size: int, path: str) -> DataFrame:
 
     A file holds a vector as a struct of its kind (0 for sparse), size, indices
     and values, so vectors are made from plain columns without a vocabulary in
-    memory.  Null indices give a vector of zeros.
+    memory.  Null indices give a vector of zeros.  Rows are dealt evenly, as
+    models read them again and again.
     """
     empty = lambda name, kind: F.coalesce(name, F.array().cast(f"array<{kind}>")).alias(name)
     vector = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"), empty("indices", "int"), empty("values", "double"))
     others = entries.drop("indices", "values")
-    entries.select(*map(qcol, others.columns), vector.alias("features")).write.mode("overwrite").parquet(path)
+    parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries.repartition(parts, *map(qcol, others.columns)).select(*map(qcol, others.columns), vector.alias("features")).write.mode("overwrite").parquet(path)
     schema = StructType([*others.schema.fields, StructField("features", VectorUDT())])
     return entries.sparkSession.read.schema(schema).parquet(path)
 

@@ -26,6 +26,7 @@ from casewise.sources.event_log import (
     TS,
     ACTIVITY,
     load_event_log,
+    store_by_case,
     order_events as sort_events,
     preview as preview_events,
 )
@@ -115,7 +116,7 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its case's duration outcome (null when unmatched)."""
-    log = incident_log(spark, data_dir)
+    log = store_by_case(incident_log(spark, data_dir).select(CASE, SEQ, ACTIVITY, TS))
     labelled = lab.attach_labels(log, lab.duration_outcome_labels(log))
     return labelled.select(CASE, SEQ, ACTIVITY, TS, OUTCOME)
 

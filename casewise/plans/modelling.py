@@ -31,7 +31,7 @@ from casewise.operators.models import (
 from casewise.operators.predictions import build_predictions as assemble
 from casewise.plans.incident import incident_log
 from casewise.settings import materialized, new_run_dir
-from casewise.sources.event_log import CASE, OUTCOME
+from casewise.sources.event_log import CASE, OUTCOME, store_by_case
 from casewise.sources.predictions import write_prediction_csv
 
 SEED = 42
@@ -67,6 +67,11 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     return prepare_log(incident_log(spark, data_dir))
 
 
+def prepare_to_encode(spark: SparkSession, data_dir: str) -> Prepared:
+    """:func:`prepare` for jobs that also encode the events, which are stored by case first."""
+    return prepare_log(store_by_case(incident_log(spark, data_dir)))
+
+
 def feature_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, attribute and vector position of every feature fitted on all cases."""
     return enc.feature_vocabulary(incident_log(spark, data_dir))
@@ -193,7 +198,7 @@ def run_baseline(prepared: Prepared, out_dir: str, model_name: str = "baseline")
 
 def baseline_outcome_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """End-to-end baseline: label, encode, split, majority model, metrics, published predictions."""
-    return run_baseline(prepare(spark, data_dir), output_dir or new_run_dir(spark, "baseline"))
+    return run_baseline(prepare_to_encode(spark, data_dir), output_dir or new_run_dir(spark, "baseline"))
 
 
 def train_vectors(prepared: Prepared):
@@ -212,7 +217,7 @@ def fitted_white_box(prepared: Prepared):
 
 def fit_white_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic-regression coefficient of every training-vocabulary feature, and the intercept."""
-    vocabulary, _, model = fitted_white_box(prepare(spark, data_dir))
+    vocabulary, _, model = fitted_white_box(prepare_to_encode(spark, data_dir))
     coefficients = list(enumerate(model.coefficients.toArray().tolist()))
     named = vocabulary.join(spark.createDataFrame(coefficients, "index int, coefficient double"), "index")
     intercept = spark.createDataFrame([("(intercept)", float(model.intercept))], "feature string, coefficient double")
@@ -254,13 +259,13 @@ def score(model, vectors: DataFrame, model_name: str, side: str = "test") -> Dat
 
 def fit_black_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest predictions of the test cases."""
-    _, vectors, model = fitted_black_box(prepare(spark, data_dir))
+    _, vectors, model = fitted_black_box(prepare_to_encode(spark, data_dir))
     return score(model, vectors, "black_box")
 
 
 def score_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the test cases with the white-box model and publish the prediction table."""
-    _, vectors, model = fitted_white_box(prepare(spark, data_dir))
+    _, vectors, model = fitted_white_box(prepare_to_encode(spark, data_dir))
     table = score(model, vectors, "white_box")
     write_prediction_csv(table, f"{output_dir or new_run_dir(spark, 'scores')}/predictions")
     return table
@@ -268,7 +273,7 @@ def score_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def score_without_probabilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test predictions of a model that gives classes only, published with an empty probability."""
-    _, vectors = train_vectors(prepare(spark, data_dir))
+    _, vectors = train_vectors(prepare_to_encode(spark, data_dir))
     model = class_only().fit(in_fixed_order(vectors.where(F.col("split") == "train")))
     table = score(model, vectors, "class_only")
     write_prediction_csv(table, f"{output_dir or new_run_dir(spark, 'scores')}/predictions")
@@ -316,7 +321,7 @@ def explainable_outcome_job(spark: SparkSession, data_dir: str, output_dir: str
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 metrics of the baseline, white-box and black-box models on the same test cases."""
-    prepared = prepare(spark, data_dir)
+    prepared = prepare_to_encode(spark, data_dir)
     _, vectors = train_vectors(prepared)
     train = vectors.where(F.col("split") == "train")
     tables = [
@@ -346,7 +351,7 @@ def explain_cases(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Exact Shapley values of the forest's class-1 probability per test case and feature."""
     from casewise.operators import explain as ex
 
-    vocabulary, trees, background, test = explained_black_box(prepare(spark, data_dir), work_dir or new_run_dir(spark, "explain"))
+    vocabulary, trees, background, test = explained_black_box(prepare_to_encode(spark, data_dir), work_dir or new_run_dir(spark, "explain"))
     return ex.explain_cases(test, ex.leaf_paths(trees), background, vocabulary)
 
 
@@ -354,7 +359,7 @@ def feature_importance(spark: SparkSession, data_dir: str, work_dir: str | None
     """Features ranked by mean absolute Shapley value over the explained test cases."""
     from casewise.operators import explain as ex
 
-    vocabulary, trees, background, test = explained_black_box(prepare(spark, data_dir), work_dir or new_run_dir(spark, "importance"))
+    vocabulary, trees, background, test = explained_black_box(prepare_to_encode(spark, data_dir), work_dir or new_run_dir(spark, "importance"))
     return ex.feature_importance(test, ex.leaf_paths(trees), background, vocabulary)
 
 
@@ -362,6 +367,6 @@ def explain_lime(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """Local linear surrogates of the forest's class-1 probability per test case."""
     from casewise.operators import explain as ex
 
-    vocabulary, trees, _, test = explained_black_box(prepare(spark, data_dir), work_dir or new_run_dir(spark, "lime"))
+    vocabulary, trees, _, test = explained_black_box(prepare_to_encode(spark, data_dir), work_dir or new_run_dir(spark, "lime"))
     names = [r["feature"] for r in vocabulary.orderBy("index").collect()]
     return ex.explain_lime(test, trees, names)

@@ -7,7 +7,9 @@ of the accepted forms:
 
 * ``yyyy-MM-dd HH:mm:ss`` in UTC,
 * ``yyyy-MM-ddTHH:mm:ss[.SSS]`` followed by ``Z`` or ``+HH:mm``/``-HH:mm``,
-* ``dd/MM/yyyy HH:mm`` as local time of a named zone (Europe/Brussels by default).
+* ``dd/MM/yyyy HH:mm`` as local time of a named zone (Europe/Brussels by default);
+  an hour that clocks skip there in spring does not exist, one that they repeat
+  in autumn is the first.
 
 Every other line goes to the quarantine with the first reason that applies:
 ``header``, ``no_case``, ``no_activity`` or ``bad_time``.  Kept and
@@ -47,7 +49,7 @@ def parse_stamp(text: Column, local_zone: str = "Europe/Brussels") -> Column:
     local = parse_local_text(s, "dd/MM/yyyy HH:mm", local_zone)
     return (
         F.when(s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), utc)
-        .when(s.rlike(r"^\d{4}-\d{2}-\d{2}T"), parse_iso_instant(s, max_fraction_digits=3))
+        .when(s.rlike(r"^\d{4}-\d{2}-\d{2}T"), parse_iso_instant(s, fraction_digits="3"))
         .when(s.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"), local)
     )
 

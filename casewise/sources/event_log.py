@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewise.functions.columns import qcol
+from casewise.settings import new_run_dir
 
 CASE = "case_id"
 ACTIVITY = "activity"
@@ -85,6 +86,21 @@ def load_event_log(
     )
 
 
+def store_by_case(log: DataFrame, buckets: int | None = None) -> DataFrame:
+    """``log`` written as a table whose files are dealt by case, for jobs that read it more than once.
+
+    Whatever groups or joins the stored log by case reads each file as it lies,
+    so its events are exchanged once, here.  ``buckets`` defaults to the session's
+    number of shuffle partitions, which a join with another table then matches.
+    """
+    spark = log.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_run_dir(spark, "event_log")
+    name = "event_log_" + path.rsplit("/", 1)[1]
+    log.repartition(buckets, CASE).write.bucketBy(buckets, CASE).sortBy(CASE).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def drop_attributes(log: DataFrame, names: Iterable[str]) -> DataFrame:
     """Drop attribute columns by name; unknown names raise, key columns are kept."""
     names = list(names)

@@ -11,7 +11,8 @@ from casewise.operators import durations as dur
 from casewise.operators import labels as lab
 from casewise.operators import profile as prof
 from casewise.operators.ranking import exact_median, exact_order_statistics, global_row_index
-from casewise.sources.event_log import LogColumns, load_event_log, order_events, preview
+from casewise.operators.encoding import encode_cases_long
+from casewise.sources.event_log import LogColumns, load_event_log, order_events, preview, store_by_case
 from pyspark.sql import functions as F
 from tests.logs import LOG_ROWS, as_utc, brute_durations, brute_median, event_log
 
@@ -150,3 +151,18 @@ def test_order_and_preview(spark):
     assert len(ordered) == len(LOG_ROWS)
     top = [tuple(r) for r in preview(log, 3).collect()]
     assert top == [(c, a, ts) for c, a, ts, *_ in (tuple(r) for r in order_events(log).select("case_id", "activity", "ts").collect()[:3])]
+
+
+def test_a_stored_log_is_not_exchanged_again(spark):
+    log = store_by_case(event_log(spark), buckets=3)
+    assert sorted(map(str, log.collect())) == sorted(map(str, event_log(spark).collect()))
+    outcomes = spark.createDataFrame([("c1", 1), ("c2", 0)], "case_id string, outcome int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs = {"labels": lab.attach_labels(log, outcomes), "durations": dur.case_durations(log), "features": encode_cases_long(log)}
+        plans = {name: job._jdf.queryExecution().executedPlan().toString() for name, job in jobs.items()}
+        assert {name: plan.count("Exchange") for name, plan in plans.items()} == {"labels": 1, "durations": 0, "features": 0}
+        assert {r.case_id: r.outcome for r in jobs["labels"].collect()} == {c: {"c1": 1, "c2": 0}.get(c) for c in {r[0] for r in LOG_ROWS}}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

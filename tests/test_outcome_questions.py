@@ -135,3 +135,11 @@ def test_explainable_outcome_job(spark, sf0001, tmp_path):
     assert [r.model for r in rows if r.chosen] == [max(rows, key=lambda r: r.validation_accuracy).model]
     for written in ("black_box/predictions", "white_box/label_distribution", "feature_importance", "feature_names", "chosen_model"):
         assert (tmp_path / written).exists()
+
+
+def test_files_that_fail_a_check_are_reported_when_read(spark, sf001, tmp_path):
+    rows = prediction_files.read_predictions(spark, sf001, str(tmp_path))
+    invalid = {(r.file_name, r.failed_check) for r in spark.read.parquet(str(tmp_path / "invalid_files")).collect()}
+    checked = {(r.file_name, r.failed_check) for r in prediction_files.validate_prediction_files(spark, sf001).collect()}
+    assert invalid and invalid == {(name, check) for name, check in checked if check is not None}
+    assert {r.file_name for r in rows.select("file_name").distinct().collect()} == {name for name, check in checked if check is None}

@@ -6,10 +6,11 @@ import datetime as dt
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from casewise.sources import xes
 from casewise.plans.xes_logs import write_event_table
-from casewise.sources.csv_log import ingest_csv_lines, read_csv_lines
+from casewise.sources.csv_log import ingest_csv_lines, parse_stamp, read_csv_lines
 from casewise.sources.xes_files import read_xes_files
 
 # A made-up XES log: two traces with events, a repeated event key, an offset
@@ -155,6 +156,17 @@ A3;open;yesterday;dee;3
 """
 
 
+def test_stamps_at_the_edges_of_the_accepted_forms(spark):
+    stamps = {
+        "29/03/2026 01:59": _utc(2026, 3, 29, 0, 59), "29/03/2026 02:30": None, "29/03/2026 03:00": _utc(2026, 3, 29, 1),
+        "25/10/2026 02:30": _utc(2026, 10, 25, 0, 30), "2026-03-29T02:30:00.250+01:00": _utc(2026, 3, 29, 1, 30, 0, 250000),
+        "2026-03-29T02:30:00.25+01:00": None, "2026-03-29T02:30:00.2500+01:00": None, "29/02/2026 10:00": None, "": None, None: None,
+    }
+    df = spark.createDataFrame([(text,) for text in stamps], "text string")
+    found = {r.text: r.ts and r.ts.astimezone(dt.timezone.utc) for r in df.select("text", parse_stamp(F.col("text")).alias("ts")).collect()}
+    assert found == stamps
+
+
 def test_csv_lines_split_into_events_and_quarantine(spark, tmp_path):
     (tmp_path / "exports").mkdir()
     (tmp_path / "exports" / "day1.csv").write_text(CSV_TEXT)
