@@ -77,6 +77,7 @@ JOBS = {
     "streaming_case_durations": streams.streaming_case_durations,
     "streaming_hourly_activity_counts": streams.streaming_hourly_activity_counts,
     "upsert_case_table": streams.upsert_case_table,
+    "refresh_case_outcomes": streams.refresh_case_outcomes,
     "streaming_outcome_scoring": streams.streaming_outcome_scoring,
     "explain_cases": modelling.explain_cases,
     "feature_importance": modelling.feature_importance,
