@@ -32,6 +32,8 @@ EDGES, NEAREST, ALPHA = 24, 64, 1.2
 CENTRE_SAMPLE, AUDIT_SAMPLE = 20_000, 200
 TARGET_RECALL = 0.95
 BLOCK = 64
+#: Pairs that a block of queries finds at most, which bounds the memory of a task.
+FOUND = 150_000
 
 
 def _unit(vectors: pd.Series) -> pd.Series:
@@ -78,8 +80,10 @@ def pruned_edges(vectors: np.ndarray) -> np.ndarray:
 def _in_range(vectors: np.ndarray, edges: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, found) of different vectors with a cosine of ``least`` or more, a block of queries at a time."""
     medoid = int(np.argmax(vectors @ vectors.mean(0)))
-    for at in range(0, len(vectors), BLOCK):
-        asked = np.arange(at, min(at + BLOCK, len(vectors)))
+    # In a group of near copies each query finds all of them.
+    block = max(1, min(BLOCK, FOUND // len(vectors)))
+    for at in range(0, len(vectors), block):
+        asked = np.arange(at, min(at + block, len(vectors)))
         cosine = lambda r, c: np.einsum("pd,pd->p", vectors[asked[r]], vectors[c])
         rows, here = np.arange(len(asked)), np.full(len(asked), medoid)
         best, moving = cosine(rows, here), np.ones(len(asked), bool)
@@ -108,10 +112,19 @@ def _in_range(vectors: np.ndarray, edges: np.ndarray, least: float) -> Iterator[
         yield asked[r], c
 
 
-def _centres(sample: pd.DataFrame, sizes: dict) -> dict[int, np.ndarray]:
-    """Cluster centres from a sample of unit vectors, one for each SHARD_VECTORS vectors of a label.
+def _by_query(asked: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The different queries, and what each of them found."""
+    order = np.argsort(asked, kind="stable")
+    queries, first = np.unique(asked[order], return_index=True)
+    return queries, np.split(found[order], first[1:]) if len(queries) else []
 
-    ``sizes`` has the labels that fill more than one shard.
+
+def _centres(sample: pd.DataFrame, sizes: dict, apart: float) -> dict[int, np.ndarray]:
+    """Cluster centres from a sample of unit vectors, at most one for each SHARD_VECTORS vectors of a label.
+
+    ``sizes`` has the labels that fill more than one shard.  Of centres with a
+    cosine of ``apart`` or more only one stays: they lie in the same group of near
+    copies, which several shards would tear apart.
     """
     centres = {}
     for label, group in sample[sample["label"].isin(list(sizes))].groupby("label"):
@@ -124,7 +137,11 @@ def _centres(sample: pd.DataFrame, sizes: dict) -> dict[int, np.ndarray]:
                 if (nearest == i).any():
                     middle[i] = points[nearest == i].mean(0)
             middle /= np.maximum(np.linalg.norm(middle, axis=1, keepdims=True), 1e-12)
-        centres[int(label)] = middle
+        near = middle @ middle.T >= apart
+        kept = np.zeros(count, bool)
+        for i in range(count):
+            kept[i] = not near[i, kept].any()
+        centres[int(label)] = middle[kept]
     return centres
 
 
@@ -162,26 +179,31 @@ def _links(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: int, lea
             row[: len(own)] = own
         # Of two shards' lists a bit is set for each; the lowest common bit is the pair's shard.
         lists = np.stack([np.asarray(s) for s in group["shards"]])
-        found = np.zeros((len(nodes), len(nodes)), bool)
+        copies, partners, root = group["copies"].to_numpy(), np.zeros(len(nodes), np.int64), np.arange(len(nodes))
         for a, b in _in_range(units, edges, least):
             common = np.where((lists[a][:, :, None] == lists[b][:, None, :]).any(2), lists[a], np.iinfo(np.int64).max).min(1)
-            found[a[common == shard], b[common == shard]] = True
-        found |= found.T
-        copies = group["copies"].to_numpy()
-        a, b = np.nonzero(found)
-        root, before = np.arange(len(nodes)), None
-        while before is None or (root != before).any():
-            before = root.copy()
-            np.minimum.at(root, a, before[b])
-            root = root[root]
-        return pd.DataFrame({"node": nodes, "partners": found @ copies, "low": nodes[root]})[found.any(1)]
+            a, b = a[common == shard], b[common == shard]
+            np.add.at(partners, a, copies[b])
+            for own, reached in zip(*_by_query(a, b)):
+                joined = np.unique(root[np.append(reached, own)])
+                if len(joined) > 1:
+                    root[np.isin(root, joined)] = joined[0]
+        return pd.DataFrame({"node": nodes, "partners": partners, "low": nodes[root]})[(partners > 0) | (root != np.arange(len(nodes)))]
 
     return members.join(united, "node").groupBy("label", "shard").applyInPandas(search, "node bigint, partners bigint, low bigint")
 
 
 def _audit(vectors: DataFrame, found: DataFrame, least: float) -> float:
-    """The share of all true links of sampled vectors that was found; 1 if they have none."""
-    sample = vectors.orderBy(F.xxhash64("node", F.lit(3)), "node").limit(AUDIT_SAMPLE).select("node", "label", "unit").toPandas()
+    """The share of all true links of sampled vectors that was found; 1 if they have none.
+
+    Half the sample is drawn evenly, half in proportion to the links found, so
+    that a large group of near copies is seen whatever its part of the table.
+    """
+    links = vectors.join(found.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
+    even = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1 << 40)) + 1
+    weighted = F.log(even / (1 << 40)) / F.col("partners")
+    draw = lambda rows, order: rows.orderBy(order, "node").limit(AUDIT_SAMPLE // 2).select("node", "label", "unit")
+    sample = draw(links, even).unionAll(draw(links.where("partners > 0"), weighted.desc())).toPandas().drop_duplicates("node")
     if not len(sample):
         return 1.0
     asked, nodes, labels = np.stack(sample["unit"]), sample["node"].to_numpy(), sample["label"].to_numpy()
@@ -220,7 +242,7 @@ def near_duplicate_vectors(
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "vectors")
     nodes = classes.select("node", "copies", "label", "unit")
     sizes = {r["label"]: r["count"] for r in nodes.groupBy("label").count().where(F.col("count") > SHARD_VECTORS).collect()}
-    centres = _centres(nodes.orderBy(F.xxhash64("node"), "node").limit(CENTRE_SAMPLE).select("label", "unit").toPandas(), sizes)
+    centres = _centres(nodes.orderBy(F.xxhash64("node"), "node").limit(CENTRE_SAMPLE).select("label", "unit").toPandas(), sizes, least)
     overlap, most = OVERLAP, max(map(len, centres.values()), default=1)
     while True:
         found = stored(_links(nodes, centres, overlap, least), "vectors")

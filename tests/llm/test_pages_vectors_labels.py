@@ -65,6 +65,21 @@ def test_vector_links(spark, odd, monkeypatch, shard):
         assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+def test_a_large_group_of_near_copies_keeps_its_links(spark, monkeypatch):
+    """The sample has few centres, as in a large table, and several of them lie in the group."""
+    monkeypatch.setattr(vector_graph, "CENTRE_SAMPLE", 40)
+    monkeypatch.setattr(vector_graph, "_audit", lambda *_: 1.0)
+    random = np.random.default_rng(6)
+    copies = random.normal(size=64) + 0.2 * random.normal(size=(3000, 64))
+    vectors = np.concatenate([copies, random.normal(size=(5000, 64))])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (units @ units.T >= 0.93).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vector_graph.near_duplicate_vectors(df).collect()}
+    assert all(found[i] <= n for i, n in enumerate(true.tolist()))
+    assert sum(found.values()) >= 0.95 * true.sum() > 1_000_000
+
+
 def test_vector_links_of_an_empty_table(spark):
     assert vector_graph.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
