@@ -164,7 +164,7 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, toxic: int = SAMPLE_TOXIC,
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     draw = lambda label, n: known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     chosen = draw(1, toxic).unionAll(draw(0, ordinary))
-    sample = docs.join(F.broadcast(chosen), "doc_id").select(F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary").alias("text"), "toxic")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary").alias("text"), "toxic")
     rows = sorted(sample.collect(), key=lambda r: r["key"])
     return fit([bytes(r["text"]) if r["text"] is not None else None for r in rows], [r["toxic"] for r in rows])
 

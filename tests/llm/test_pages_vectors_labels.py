@@ -178,3 +178,10 @@ def test_toxicity_without_usable_labels():
     assert model.score(b"any text") == model.score(None) == 0
     only = toxicity.fit([b"a text", None, b""] * 5, [0] * 15)
     assert 0 <= only.score(b"a text") < 0.7
+
+
+def test_toxicity_of_documents_with_a_column_of_that_name(spark):
+    """Texts made up for the test."""
+    docs = spark.createDataFrame([(i, "a fine day" if i % 2 else "you moron", 5) for i in range(60)], "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_on_sample(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 = 0 as int) as toxic"))
+    assert model.score(b"what a moron") > model.score(b"what a day")
