@@ -9,9 +9,12 @@ spread over several tasks instead of being sorted by one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewise.functions.time import micros_between
 from casewise.operators.ranking import global_row_index
 from casewise.sources.event_log import ACTIVITY, CASE, SEQ, TS
 
@@ -69,6 +72,17 @@ def transitions(log: DataFrame) -> DataFrame:
     return pairs.groupBy(CASE, name.alias("feature")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def waits(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each event that another one of its case follows: the case, ``columns``, and ``wait_us`` until the next.
+
+    Events without a case or a time are left out.
+    """
+    indexed = global_row_index(log.where(F.col(CASE).isNotNull() & F.col(TS).isNotNull()), _order(), "_g")
+    following = indexed.select(F.col(CASE).alias("_next_case"), F.col(TS).alias("_next_ts"), (F.col("_g") - 1).alias("_g"))
+    pairs = indexed.join(following, "_g").where(F.col(CASE) == F.col("_next_case"))
+    return pairs.select(CASE, *columns, micros_between(F.col(TS), F.col("_next_ts")).alias("wait_us"))
+
+
 def repeat_counts(log: DataFrame) -> DataFrame:
     """How often each activity occurs in each case: feature ``'activity#<value>'``."""
     return (

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casewise.operators import sequences as seq
 from casewise.operators.dedupe import latest_deliveries
+from casewise.operators.labels import duration_outcome_labels
 from casewise.plans.incident import case_durations
 from casewise.plans.landing import dedupe_event_log
 from casewise.settings import materialized
+from casewise.sources.event_log import ACTIVITY, CASE, OUTCOME, TS, load_event_log
 from casewise.sources.tables import read_table
 
 DAY_US = 86_400_000_000
@@ -84,3 +87,21 @@ def remaining_cases_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row for each day of the calendar the log covers.
     open_ = F.sum(F.coalesce("change", F.lit(0))).over(Window.orderBy("number"))
     return days.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("number")).alias("day"), open_.cast("bigint").alias("n_open"))
+
+
+def slow_case_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where slow cases lose their time: hours waited at each support group and activity, and the shares in slow and fast cases."""
+    columns = ("event_id", "case_concept_name", "concept_name", "time_timestamp", "org_group")
+    events = latest_deliveries(read_table(spark, data_dir, "incident_events"), columns, count_as=None)
+    log = materialized(load_event_log(events).where(F.col(CASE).isNotNull() & F.col(TS).isNotNull()), "waiting_log")
+    labels = duration_outcome_labels(log).select(CASE, (F.col(OUTCOME) == 0).alias("slow"))
+    places = seq.waits(log, ["org_group", ACTIVITY]).join(labels, CASE).groupBy("org_group", ACTIVITY).agg(
+        *(F.coalesce(F.sum(F.when(F.col("slow") == slow, F.col("wait_us"))), F.lit(0)).alias(name) for name, slow in (("slow_us", True), ("fast_us", False)))
+    )
+    places = materialized(places, "waits")
+    # One row, joined to one a group and activity.
+    total = places.agg(F.sum("slow_us").alias("all_slow"), F.sum("fast_us").alias("all_fast"))
+    return places.crossJoin(total).select(
+        "org_group", ACTIVITY, (F.col("slow_us") / 3_600_000_000).alias("slow_hours"),
+        F.try_divide("slow_us", "all_slow").alias("slow_share"), F.try_divide("fast_us", "all_fast").alias("fast_share"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from casewise.plans import case_features, csv_exports, incident, landing, modelling, outcome_rules, prediction_files, prefix_models, process_map, rolling, streams, xes_logs
+from casewise.plans import case_features, csv_exports, incident, landing, modelling, new_cases, outcome_rules, prediction_files, prefix_models, process_map, rolling, streams, xes_logs
 
 JOBS = {
     "load_event_log": incident.event_log,
@@ -72,6 +72,7 @@ JOBS = {
     "prefix_outcome_model": prefix_models.prefix_outcome_model,
     "metrics_by_prefix_length": prefix_models.metrics_by_prefix_length,
     "dedupe_event_log": landing.dedupe_event_log,
+    "clean_event_log": landing.clean_event_log,
     "write_labelled_log": landing.write_labelled_log,
     "incremental_event_ingest": streams.incremental_event_ingest,
     "streaming_case_durations": streams.streaming_case_durations,
@@ -89,6 +90,8 @@ JOBS = {
     "probability_quality": prediction_files.probability_quality,
     "group_ping_pong": process_map.group_ping_pong,
     "outcome_drivers": case_features.outcome_drivers,
+    "slow_case_bottlenecks": process_map.slow_case_bottlenecks,
+    "score_new_cases": new_cases.score_new_cases,
     "score_without_probabilities": modelling.score_without_probabilities,
     "explainable_outcome_job": modelling.explainable_outcome_job,
     "rolling_month_evaluation": rolling.rolling_month_evaluation,
