@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from casewise.plans import case_features, csv_exports, incident, landing, modelling, new_cases, outcome_rules, prediction_files, prefix_models, process_map, rolling, streams, xes_logs
+from casewise.plans import case_features, csv_exports, early_warning, incident, landing, modelling, new_cases, outcome_rules, prediction_files, prefix_models, process_map, rolling, streams, xes_logs
 
 JOBS = {
     "load_event_log": incident.event_log,
@@ -63,6 +63,7 @@ JOBS = {
     "csv_duration_outcome_labels": csv_exports.csv_duration_outcome_labels,
     "validate_outcome_rules": outcome_rules.validate_outcome_rules,
     "rule_outcome_labels": outcome_rules.rule_outcome_labels,
+    "early_warning_job": early_warning.early_warning_job,
     "case_prefixes": case_features.case_prefixes,
     "encode_prefixes": case_features.encode_prefixes,
     "encode_repeat_counts": case_features.encode_repeat_counts,
@@ -96,4 +97,5 @@ JOBS = {
     "explainable_outcome_job": modelling.explainable_outcome_job,
     "rolling_month_evaluation": rolling.rolling_month_evaluation,
     "xes_file_event_log": xes_logs.xes_file_event_log,
+    "event_log_to_xes": xes_logs.event_log_to_xes,
 }

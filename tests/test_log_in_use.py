@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import operator
 from collections import Counter, defaultdict
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
+from casewise.plans.early_warning import early_warning_job
 from casewise.plans.landing import clean_event_log, one_spelling
+from casewise.plans.modelling import stratified_split
 from casewise.plans.new_cases import events_after_updates, score_new_cases, score_with_saved
 from casewise.plans.process_map import slow_case_bottlenecks
+from casewise.plans.xes_logs import event_log_to_xes
 from casewise.sources.event_log import DEFAULT_DROP, FLAT_EXPORT, load_event_log
+from casewise.sources.xes import flatten_traces
+from casewise.sources.xes_files import read_xes_files
+from casewise.sources.xes_writer import write_xes
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +86,71 @@ def test_new_cases_are_scored_by_the_saved_model(spark, sf001, tmp_path):
     case = min(new)
     alone = load_event_log(events.where(F.col("case_concept_name") == case), FLAT_EXPORT, DEFAULT_DROP)
     assert score_with_saved(alone, f"{tmp_path}/saved").first()["probability"] == pytest.approx(found[case].probability)
+
+
+def test_published_xes_comes_back_as_it_was(spark, sf001, latest, tmp_path):
+    found = {r.event_id: r for r in event_log_to_xes(spark, sf001, str(tmp_path)).collect()}
+    cases = defaultdict(list)
+    for r in latest:
+        if r.case_concept_name is not None:
+            cases[r.case_concept_name].append(r)
+    spans = {c: [r.time_timestamp for r in rows if r.time_timestamp] for c, rows in cases.items()}
+    spans = {c: max(ts) - min(ts) if ts else None for c, ts in spans.items()}
+    ordered = sorted(span for span in spans.values() if span is not None)
+    median = (ordered[(len(ordered) - 1) // 2] + ordered[len(ordered) // 2]) / 2
+    want = {}
+    for case, rows in cases.items():
+        rows.sort(key=lambda r: (r.time_timestamp is None, r.time_timestamp or 0, r.event_id))
+        outcome = int(spans[case] is not None and spans[case] <= median)
+        want |= {r.event_id: (case, i, r.concept_name, r.time_timestamp, r.org_resource, str(r.cost_total), outcome) for i, r in enumerate(rows)}
+    assert {i: (r.case_id, r.event_pos, r.activity, r.ts, r.org_resource, str(r.cost_total), r.outcome) for i, r in found.items()} == want
+    for file in (tmp_path / "xes").glob("part-*"):
+        ElementTree.parse(file)
+
+
+def test_odd_characters_in_xes(spark, tmp_path):
+    """Texts made up for the test."""
+    texts = [" a\tb\r\nc ", "<&>\"'", "", "\U0001f600 é", "--> <trace> &#10;", "bad \x01\uffff", None]
+    log = spark.createDataFrame([(t or "none", i, t) for i, t in enumerate(texts)], "case_id string, event_seq int, activity string")
+    write_xes(log, str(tmp_path), {"case_id": ("string", "concept:name")}, {"activity": ("string", "concept:name")}, [F.col("event_seq")])
+    back = flatten_traces(read_xes_files(spark, str(tmp_path)).traces).collect()
+    kept = ["bad \ufffd\ufffd" if t and t.startswith("bad") else t for t in texts]
+    assert sorted((r.case_id, r.activity) for r in back if r.activity is not None) == sorted((t or "none", t) for t in kept if t is not None)
+    assert [r.case_id for r in back if r.activity is None] == ["none"]
+
+
+def test_early_warnings(spark, sf001, latest, tmp_path):
+    found = early_warning_job(spark, sf001, str(tmp_path)).collect()
+    cases = defaultdict(list)
+    for r in latest:
+        if r.case_concept_name is not None:
+            cases[r.case_concept_name].append(r)
+    for rows in cases.values():
+        rows.sort(key=lambda r: (r.time_timestamp is None, r.time_timestamp or 0, r.event_id))
+    sides = {r.case_id: r.split for r in stratified_split(spark, sf001).collect()}
+    rules = defaultdict(list)
+    for r in spark.read.parquet(f"{sf001}/outcome_rules.parquet").collect():
+        rules[r.rule_set].append(r)
+    unusable = {r.rule_set for r in spark.read.parquet(f"{tmp_path}/unusable_rule_sets").collect()}
+    tests = {"<": operator.lt, ">": operator.gt, "<=": operator.le, ">=": operator.ge}
+
+    def holds(rule, event):
+        name = {"case_id": "case_concept_name", "activity": "concept_name", "ts": "time_timestamp", "event_seq": "event_id"}.get(rule.feature, rule.feature)
+        value = event[name]
+        if value is None or value != value:
+            return False
+        if rule.operator in tests:
+            return tests[rule.operator](float(value), float(rule.value))
+        if rule.operator == "==" and isinstance(value, (int, float)) and not isinstance(value, bool):
+            return float(value) == float(rule.value)
+        return (str(value).lower() if isinstance(value, bool) else str(value)) == rule.value
+
+    met = lambda name, events: all(any(holds(rule, e) for e in events) for rule in rules[name])
+    want = {
+        (name, case): int(met(name, events))
+        for name in rules.keys() - unusable for case, events in cases.items()
+        if len(events) > 5 and sides[case] == "test" and not met(name, events[:5])
+    }
+    assert unusable and want and {(r.rule_set, r.case_id): r.y_true for r in found} == want
+    assert all(r.prediction == (r.probability > 0.5) and 0 <= r.probability <= 1 for r in found)
+    assert {r.rule_set: r.n for r in spark.read.parquet(f"{tmp_path}/metrics").collect()} == Counter(r.rule_set for r in found)
