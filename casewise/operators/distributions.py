@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from casewise.functions.values import caption
 
 DEFAULT_LABELS = {0: "Class 0: negative outcome", 1: "Class 1: positive outcome"}
-# A label set is a small configuration table; larger ones are refused.
-MAX_LABEL_ROWS = 10_000
 
 
 def label_for(value_col: str, labels: dict | None):
@@ -51,33 +49,13 @@ def distribution(
     )
 
 
-def label_sets(table: DataFrame) -> dict[str, dict[int, str]]:
-    """``label_set -> {value: label}`` from a ``(label_set, value, label)`` table."""
-    rows = table.select("label_set", "value", "label").limit(MAX_LABEL_ROWS + 1).collect()
-    if len(rows) > MAX_LABEL_ROWS:
-        raise ValueError("label table too large for a display mapping")
-    sets: dict[str, dict[int, str]] = {}
-    for r in rows:
-        sets.setdefault(r["label_set"], {}).setdefault(int(r["value"]), r["label"])
-    return sets
+def distribution_by_label_set(df: DataFrame, value_col: str, group_cols: Sequence[str], labels: DataFrame) -> DataFrame:
+    """:func:`distribution` once per label set of ``labels`` (``label_set``, ``value``, ``label``).
 
-
-def distribution_by_label_set(
-    df: DataFrame, value_col: str, group_cols: Sequence[str], sets: dict[str, dict[int, str]]
-) -> DataFrame:
-    """:func:`distribution` once per label set, with a ``label_set`` column."""
+    A value without a label in a set shows as its text.
+    """
     base = distribution(df, value_col, group_cols, labels={})
-    choices = F.array(*[
-        F.struct(
-            F.lit(name).alias("label_set"),
-            F.create_map(*[x for k, lab in sorted(m.items()) for x in (F.lit(k), F.lit(lab))]).alias("m"),
-        )
-        for name, m in sorted(sets.items())
-    ])
-    exploded = base.select("*", F.inline(choices))
-    label = F.when(F.col("value").isNull(), F.lit("nan")).otherwise(
-        F.coalesce(F.element_at(F.col("m"), F.col("value")), F.col("value").cast("string"))
-    )
-    return exploded.select(
-        *group_cols, "label_set", "value", "count", "percentage", label.alias("label"), "caption"
-    )
+    shown = labels.groupBy("label_set", "value").agg(F.min("label").alias("_shown"))
+    # The result has a row for every set and value.
+    every = base.crossJoin(labels.select("label_set").distinct()).join(shown, ["label_set", "value"], "left")
+    return every.select(*group_cols, "label_set", "value", "count", "percentage", F.coalesce("_shown", "label").alias("label"), "caption")

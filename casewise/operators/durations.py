@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewise.functions.time import micros_between
-from casewise.operators.ranking import BUCKETS, SMALL_N, exact_median, exact_order_statistics
+from casewise.operators.ranking import exact_median, exact_order_statistics
 from casewise.sources.event_log import CASE, TS
 
 
@@ -31,14 +31,9 @@ def case_durations(log: DataFrame) -> DataFrame:
     )
 
 
-def median_duration(durations: DataFrame, *, small_n: int = SMALL_N) -> tuple[int, float | None]:
-    """Number of cases with a duration and the exact median of those durations."""
-    return exact_median(durations, "duration_us", small_n=small_n)
-
-
-def median_duration_large(durations: DataFrame, *, buckets: int = BUCKETS) -> tuple[int, float | None]:
-    """Exact median by histogram passes only, never gathering durations in one task."""
-    return exact_median(durations, "duration_us", small_n=0)
+def median_duration(durations: DataFrame) -> tuple[int, float | None]:
+    """Number of cases with a duration and the exact median of those durations, never gathered in one task."""
+    return exact_median(durations, "duration_us")
 
 
 def approx_duration_quantiles(
@@ -47,9 +42,9 @@ def approx_duration_quantiles(
     """Observed durations whose ranks lie within ``rank_error * n`` of ``q * n``.
 
     ``percentile_approx`` with accuracy ``a`` has a rank error of at most
-    ``n / a``; choosing ``a`` as ``ceil(1 / rank_error)`` meets the bound.
+    ``n / a``, so ``1 / rank_error`` would do; ten times that keeps clear of the bound.
     """
-    accuracy = int(-(-1 // rank_error))
+    accuracy = int(-(-10 // rank_error))
     row = durations.where(F.col("duration_us").isNotNull()).agg(
         F.count("duration_us").alias("n"),
         F.percentile_approx("duration_us", quantiles, accuracy).alias("q"),

@@ -5,8 +5,7 @@ by repeated histogram passes: each pass counts the rows of the current value
 range in at most ``buckets`` equal-width bins (a partial aggregation, so only
 the bin counts are shuffled), keeps the bin that holds rank k and narrows the
 range to it.  Integer values make the range collapse to one value after a few
-passes, so the answer is exact.  Small inputs take one exact ``percentile``
-aggregation instead, whose single merge task holds at most ``small_n`` values.
+passes, so the answer is exact.
 
 ``global_row_index`` numbers rows 1..n in a sort order.  Rows are range
 partitioned on the sort key and written to the shared checkpoint folder, so
@@ -23,8 +22,7 @@ from pyspark.sql import functions as F
 
 from casewise.settings import ensure_checkpoint_dir
 
-SMALL_N = 1_000_000
-BUCKETS = 4096
+BUCKETS = 65_536
 
 
 def _stats(values: DataFrame, col: str) -> tuple[int, int | None, int | None]:
@@ -37,7 +35,6 @@ def exact_order_statistics(
     col: str,
     ranks: Sequence[int],
     *,
-    small_n: int = SMALL_N,
     buckets: int = BUCKETS,
     stats: tuple[int, int | None, int | None] | None = None,
 ) -> dict[int, int]:
@@ -49,12 +46,6 @@ def exact_order_statistics(
     for r in ranks:
         if not 1 <= r <= n:
             raise ValueError(f"rank {r} outside 1..{n}")
-    if n <= small_n:
-        # One merge task holds at most ``small_n`` values: sort them and pick the ranks.
-        qs = sorted(set(ranks))
-        sorted_values = F.array_sort(F.collect_list("v"))
-        row = values.agg(*[F.element_at(sorted_values, r).alias(f"r{r}") for r in qs]).first()
-        return {r: int(row[f"r{r}"]) for r in qs}
     # Per wanted rank: the value range still holding it and its rank inside that range.
     searches = {r: (int(lo), int(hi), r) for r in set(ranks)}
     while any(a < b for a, b, _ in searches.values()):
@@ -80,14 +71,14 @@ def exact_order_statistics(
     return {r: a for r, (a, _, _) in searches.items()}
 
 
-def exact_median(df: DataFrame, col: str, *, small_n: int = SMALL_N) -> tuple[int, float | None]:
+def exact_median(df: DataFrame, col: str) -> tuple[int, float | None]:
     """Count of non-null values and their exact median (mean of the two middle values)."""
     values = df.select(F.col(col).cast("long").alias("v")).where(F.col("v").isNotNull())
     n, lo, hi = _stats(values, "v")
     if n == 0:
         return 0, None
     lower, upper = (n + 1) // 2, n // 2 + 1
-    found = exact_order_statistics(values, "v", [lower, upper], small_n=small_n, stats=(n, lo, hi))
+    found = exact_order_statistics(values, "v", [lower, upper], stats=(n, lo, hi))
     return n, (found[lower] + found[upper]) / 2.0
 
 

@@ -79,10 +79,8 @@ def median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_median_large(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median by histogram passes, never gathering all durations in one task."""
-    durations = materialized(dur.case_durations(incident_log(spark, data_dir)), "durations")
-    n, median = dur.median_duration_large(durations)
-    return spark.createDataFrame([(n, median)], "n_cases bigint, median_us double")
+    """:func:`median_duration`, which finds the exact median of a log of any size."""
+    return median_duration(spark, data_dir)
 
 
 def _labels(spark: SparkSession, data_dir: str, inclusive: bool = True) -> DataFrame:

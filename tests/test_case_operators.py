@@ -26,13 +26,9 @@ def test_case_durations_match_python(spark):
         assert (as_utc(r["case_start"]), as_utc(r["case_end"]), r["duration_us"]) == (start, end, us)
 
 
-def test_median_small_and_histogram_paths_agree(spark):
-    durations = dur.case_durations(event_log(spark))
+def test_median_duration(spark):
     want = brute_median(v[2] for v in brute_durations(LOG_ROWS).values())
-    n_small, small = dur.median_duration(durations)
-    n_large, large = dur.median_duration_large(durations)
-    assert n_small == n_large == 5
-    assert small == large == want
+    assert dur.median_duration(dur.case_durations(event_log(spark))) == (5, want)
 
 
 @pytest.mark.parametrize("n", [1, 2, 7, 1000])
@@ -41,10 +37,10 @@ def test_order_statistics_by_histogram_are_exact(spark, n):
     values = [rng.choice([0, 1, 5, 10**12, -3, rng.randint(-10**6, 10**6)]) for _ in range(n)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v long")
     ranks = sorted({1, n, (n + 1) // 2, n // 2 + 1})
-    got = exact_order_statistics(df, "v", ranks, small_n=0, buckets=8)
+    got = exact_order_statistics(df, "v", ranks, buckets=8)
     ordered = sorted(values)
     assert got == {r: ordered[r - 1] for r in ranks}
-    count, median = exact_median(df, "v", small_n=0)
+    count, median = exact_median(df, "v")
     assert count == n and median == statistics.median(values)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import groupby
 from xml.etree import ElementTree
 
@@ -143,3 +144,22 @@ def test_files_that_fail_a_check_are_reported_when_read(spark, sf001, tmp_path):
     checked = {(r.file_name, r.failed_check) for r in prediction_files.validate_prediction_files(spark, sf001).collect()}
     assert invalid and invalid == {(name, check) for name, check in checked if check is not None}
     assert {r.file_name for r in rows.select("file_name").distinct().collect()} == {name for name, check in checked if check is None}
+
+
+def test_class_distribution_shows_every_label_set(spark, sf001):
+    """Counts, percentages, labels and captions of each file's true classes, worked out from its lines."""
+    labels = {}
+    for r in spark.read.parquet(f"{sf001}/class_labels.parquet").collect():
+        labels.setdefault(r.label_set, {})[r.value] = r.label
+    counts = defaultdict(Counter)
+    for r in prediction_files.read_predictions(spark, sf001).collect():
+        counts[r.file_name][r.y_true] += 1
+    want = {}
+    for file, classes in counts.items():
+        for name, shown in labels.items():
+            for value, n in classes.items():
+                percentage = 100 * n / classes.total()
+                label = "nan" if value is None else shown.get(value, str(value))
+                want[file, name, value] = (n, pytest.approx(percentage), label, f"{n} ({Decimal(percentage).quantize(Decimal('0.1'), ROUND_HALF_UP)}%)")
+    found = {(r.file_name, r.label_set, r.value): (r["count"], r.percentage, r.label, r.caption) for r in prediction_files.class_distribution(spark, sf001).collect()}
+    assert found == want
