@@ -4,10 +4,12 @@ Documents longer than a sequence are cut into pieces first.  Pieces are dealt at
 random to groups of bounded size, and each group is packed on its own: a
 best-fit solution is the incumbent, and where the bound on wasted places does not
 prove it optimal, all pieces are packed anew by filling each sequence as far as
-possible around the largest piece left.  Bin completion then looks for a better
-solution of the emptiest sequences.  It branches on the undominated fillings
-around the largest piece left and drops every branch whose waste already costs a
-sequence.
+possible around the largest piece left.  The search branches on how many of the
+largest pieces share sequences only among themselves, and drops every branch
+whose bound is no better than the incumbent.  Bin completion then looks for a
+better solution of all sequences whose waste could save one, a few at a time.  It
+branches on the undominated fillings around the largest piece left and drops
+every branch whose waste already costs a sequence.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from operator import neg
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -31,7 +34,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 20_000
 SEARCH_NODES = 2_000
-REOPENED = 32
+REOPENED, REOPENED_NODES = 32, 50
+SPLITS = 16
 FILLINGS = 8
 _TRAILING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -132,10 +136,16 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def fullest(sizes: list[int], left: Counter, room: int) -> list[int]:
-    """The pieces that fill ``room`` best, of ``left`` pieces of each of ``sizes`` (descending); large ones first."""
+def fullest(sizes: list[int], left: Counter, room: int, mixed: Random | None = None) -> list[int]:
+    """The pieces that fill ``room`` best, of ``left`` pieces of each of ``sizes`` (descending).
+
+    Of fillings that are equally good it takes the one of large pieces, or any if ``mixed`` is given.
+    """
+    fitting = sizes[bisect_left(sizes, -room, key=neg):]
+    if mixed:
+        mixed.shuffle(fitting)
     reached, steps = 1, []  # bit n is set when pieces of n places in all exist
-    for size in sizes[bisect_left(sizes, -room, key=neg):]:
+    for size in fitting:
         for _ in range(min(left[size], room // size)):
             more = (reached | reached << size) & ((2 << room) - 1)
             if more == reached:
@@ -152,7 +162,7 @@ def fullest(sizes: list[int], left: Counter, room: int) -> list[int]:
     return chosen[::-1]
 
 
-def fill_around_largest(lengths: list[int], capacity: int) -> list[list[int]]:
+def fill_around_largest(lengths: list[int], capacity: int, mixed: Random | None = None) -> list[list[int]]:
     """Bins of ``lengths``, each filled as far as possible around the largest piece left."""
     left = Counter(lengths)
     sizes = sorted(left, reverse=True)
@@ -160,7 +170,7 @@ def fill_around_largest(lengths: list[int], capacity: int) -> list[list[int]]:
     while sizes:
         largest = sizes[0]
         left[largest] -= 1
-        filling = Counter([largest, *fullest(sizes, left, capacity - largest)])
+        filling = Counter([largest, *fullest(sizes, left, capacity - largest, mixed)])
         left[largest] += 1
         # The same filling serves as long as there are pieces for it.
         times = min(left[s] // n for s, n in filling.items())
@@ -211,23 +221,56 @@ def fillings(left: Counter, sizes: list[int], room: int, count: int = FILLINGS)
     return sorted(undominated or found, key=sum, reverse=True)[:count]
 
 
+def split_by_size(lengths: list[int], capacity: int, best: list[list[int]]) -> list[list[int]]:
+    """``best``, or fewer bins where a number of the largest pieces lie apart from the rest.
+
+    Pieces of similar lengths waste least when the largest fill bins in pairs, say, and
+    the others in threes.  The rest is filled by any of equally good fillings, so that
+    its lengths stay as mixed as they were.  Numbers are tried evenly first, then ever closer
+    to the best one; those whose lower bound is no better than ``best`` are passed over.
+    """
+    ordered = sorted(lengths, reverse=True)
+    least, tried, centre = least_bins(lengths, capacity), set(), 0
+    step = max(1, len(ordered) // SPLITS)
+    waiting = list(range(0, len(ordered), step))
+    while waiting and len(best) > least:
+        for at in waiting:
+            large, small = ordered[:at], ordered[at:]
+            tried.add(at)
+            if (least_bins(large, capacity) if large else 0) + least_bins(small, capacity) < len(best):
+                bins = best_fit(large, capacity) + fill_around_largest(small, capacity, Random(at))
+                if len(bins) < len(best):
+                    best, centre = bins, at
+        step //= 2
+        waiting = [at for at in (centre - step, centre + step) if step and 0 < at < len(ordered) and at not in tried]
+    return best
+
+
 def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
     """Bins of ``lengths`` (each from 1 to ``capacity``), as few as best fit, fullest fillings and bin completion find.
 
-    A solution that reaches the lower bound is returned at once.  Otherwise, of the
-    better one of best fit and fullest fillings, the REOPENED bins with the most
-    room are opened again and completed anew; while that saves a bin it is repeated.
+    A solution that reaches the lower bound is returned at once.  Otherwise the best
+    one found is completed anew, REOPENED bins at a time, those with most room first.
+    Bins whose room together is less than a bin cannot save one and stay as they are.
     """
     bins, least = best_fit(lengths, capacity), least_bins(lengths, capacity)
     if len(bins) > least:
         bins = min(bins, fill_around_largest(lengths, capacity), key=len)
+    if len(bins) > least:
+        bins = split_by_size(lengths, capacity, bins)
+    at, nodes = 0, SEARCH_NODES
+    bins.sort(key=sum)
     while len(bins) > least:
-        bins.sort(key=sum)
-        opened = bins[:REOPENED]
-        better = complete_bins([x for b in opened for x in b], capacity)
-        if len(better) >= len(opened):
+        opened = bins[at:at + REOPENED]
+        if len(opened) * capacity - sum(map(sum, opened)) < capacity:
             break
-        bins[:REOPENED] = better
+        better = complete_bins([x for b in opened for x in b], capacity, nodes)
+        if len(better) < len(opened):
+            bins[at:at + REOPENED] = better
+            bins.sort(key=sum)
+            at = 0
+        else:
+            at, nodes = at + REOPENED, REOPENED_NODES
     return bins
 
 
