@@ -2,8 +2,8 @@
 
 Vectors are dealt to overlapping shards around cluster centres.  In each shard
 every vector gets edges to near neighbours, robustly pruned: a neighbour is left
-out when one already chosen is much closer to it.  The adjacency lists of all
-shards are united, and each vector is then searched for: a greedy walk from the
+out when one already chosen is much closer to it.  Vectors that few edges lead to
+get some from their neighbours.  The adjacency lists of all shards are united, and each vector is then searched for: a greedy walk from the
 shard's medoid, and from there, and from the vector's own place in the graph, the
 search spreads as long as it finds vectors in range.  Every link is verified by
 its cosine in double precision.  An audit compares a sample with an exhaustive
@@ -28,6 +28,8 @@ SPREAD = 0.85
 SHARD_VECTORS = 500
 OVERLAP = 2
 EDGES, NEAREST, ALPHA = 24, 64, 1.2
+#: Edges that lead to each vector at least, and how many of its nearest neighbours they may come from.
+WAYS_IN, WAYS_FROM = 3, 8
 #: Bounds of the samples that place the cluster centres and audit the recall.
 CENTRE_SAMPLE, AUDIT_SAMPLE = 20_000, 200
 TARGET_RECALL = 0.95
@@ -77,6 +79,21 @@ def pruned_edges(vectors: np.ndarray) -> np.ndarray:
     return edges
 
 
+def ways_in(edges: np.ndarray) -> np.ndarray:
+    """Further edges (from, to) for vectors that few edges lead to, as no search would find them.
+
+    They come from the vector's own neighbours, from those first that gave the fewest so far.
+    """
+    known, given, added = np.bincount(edges[edges >= 0], minlength=len(edges)), np.zeros(len(edges), int), []
+    for to in np.flatnonzero(known < WAYS_IN):
+        near = edges[to, :WAYS_FROM]
+        near = near[near >= 0]
+        chosen = near[np.argsort(given[near], kind="stable")][:WAYS_IN - known[to]]
+        given[chosen] += 1
+        added += [(start, to) for start in chosen]
+    return np.array(added, int).reshape(-1, 2)
+
+
 def _in_range(vectors: np.ndarray, edges: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, found) of different vectors with a cosine of ``least`` or more, a block of queries at a time."""
     medoid = int(np.argmax(vectors @ vectors.mean(0)))
@@ -165,7 +182,9 @@ def _links(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: int, lea
     def build(group: pd.DataFrame) -> pd.DataFrame:
         nodes = group["node"].to_numpy()
         edges = pruned_edges(np.stack(group["unit"]))
-        return pd.DataFrame({"node": nodes, "edges": [nodes[e[e >= 0]] for e in edges]})
+        more = ways_in(edges)
+        lists = [nodes[e[e >= 0]] for e in edges] + [nodes[[to]] for to in more[:, 1]]
+        return pd.DataFrame({"node": np.append(nodes, nodes[more[:, 0]]), "edges": lists})
 
     graph = members.groupBy("label", "shard").applyInPandas(build, "node bigint, edges array<bigint>")
     united = graph.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
@@ -242,7 +261,7 @@ def near_duplicate_vectors(
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "vectors")
     nodes = classes.select("node", "copies", "label", "unit")
     sizes = {r["label"]: r["count"] for r in nodes.groupBy("label").count().where(F.col("count") > SHARD_VECTORS).collect()}
-    centres = _centres(nodes.orderBy(F.xxhash64("node"), "node").limit(CENTRE_SAMPLE).select("label", "unit").toPandas(), sizes, least)
+    centres = _centres(nodes.orderBy(F.xxhash64("unit"), "node").limit(CENTRE_SAMPLE).select("label", "unit").toPandas(), sizes, least)
     overlap, most = OVERLAP, max(map(len, centres.values()), default=1)
     while True:
         found = stored(_links(nodes, centres, overlap, least), "vectors")
