@@ -4,7 +4,7 @@ A page is cut into blocks at its block elements.  Menus, adverts and hidden
 parts are left out.  Of all other blocks, in articles or not, the first pass
 decides by length, share of stop words and share of linked text.  What it leaves
 open is main text in an article; elsewhere, the second pass gives it the label
-of the nearest decided neighbour.
+of the nearest neighbour that was decided by its words.
 """
 
 from __future__ import annotations
@@ -60,6 +60,7 @@ _MARKUP = re.compile(
     rf"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>{_ATTRIBUTES})>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^<>]*\Z", re.I | re.S,
 )
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_WORD = re.compile(r"[^\W\d_]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 
@@ -171,7 +172,7 @@ def _by_words(block: Block) -> bool | None:
     if block.linked > MAX_LINK_SHARE * len(block.text):
         return None if block.main and block.heading else False  # an article's title often links to itself
     tokens = block.text.lower().split()
-    stops = sum(t.strip(".,;:!?\"'()") in STOP_WORDS for t in tokens) / len(tokens)
+    stops = sum(w in STOP_WORDS for w in _WORD.findall(block.text.lower())) / len(tokens)
     if len(tokens) >= LONG_WORDS:
         # In an article, few stop words may as well mean a table or another language.
         return True if stops >= MIN_STOP_SHARE else None if block.main else False
@@ -182,8 +183,10 @@ def main_blocks(found: list[Block]) -> list[Block]:
     """The blocks that hold main text."""
     labels = [_by_words(b) for b in found]
     # Second pass: an article's undecided blocks are its text, others are like the nearest decided one outside
-    # articles.  Between two equally near neighbours, the one that is main text counts.
-    decided = [i for i, label in enumerate(labels) if label is not None and not found[i].main]
+    # articles.  Menus and the like, known by their elements, say nothing of the blocks beside them: they count
+    # only where no words decided.  Between two equally near neighbours, the one that is main text counts.
+    outside = [i for i, label in enumerate(labels) if label is not None and not found[i].main]
+    decided = [i for i in outside if found[i].main is None] or outside
 
     def nearest(i: int) -> bool | None:
         at = bisect(decided, i)

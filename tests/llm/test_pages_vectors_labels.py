@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -153,6 +155,17 @@ def test_main_text(page):
     assert pages.main_text(page) == PAGES[page]
 
 
+def test_words_find_the_text_where_no_element_names_it(spark, sf001):
+    kept = total = 0
+    for row in spark.read.parquet(f"{sf001}/pages.parquet").select("html").collect():
+        named = [b.text for b in pages.main_blocks(pages.blocks(row.html))]
+        plain = [b.text for b in pages.main_blocks(pages.blocks(re.sub(r"(</?)article\b", r"\1div", row.html)))]
+        total += len(named)
+        kept += sum((Counter(named) & Counter(plain)).values())
+        assert not Counter(plain) - Counter(named)
+    assert kept >= 0.95 * total > 0
+
+
 def test_page_table(spark, sf0001):
     found = pages.page_text(spark, sf0001).collect()
     html = {r.page_id: r.html for r in spark.read.parquet(f"{sf0001}/pages.parquet").collect()}
