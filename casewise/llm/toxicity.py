@@ -27,6 +27,8 @@ SAMPLE_ORDINARY = 6_000
 THRESHOLD = 0.7
 TOXIC_DICTIONARY_BYTES = 4_096
 ORDINARY_DICTIONARY_BYTES = 16_384
+#: Ordinary training texts are cut into samples of so many words, as a dictionary is built from many short ones.
+SAMPLE_WORDS = 400
 #: Toxic training texts are reduced to words that are at least this many times as frequent in toxic texts.
 CONTRAST = 8
 #: Toxic texts that must share a word before it counts: this many, or this part of them.
@@ -138,7 +140,7 @@ def fit(texts: list[bytes | None], toxic: list[int]) -> CompressionClassifier:
     kinds = {label: [_windows(t) for t, y in train if (y == 1) == label] for label in (True, False)}
     own = _telling_stems(kinds[True], kinds[False])
     apart = [b" " + b" ".join(kept) + b" " for words in kinds[True] if (kept := [w for w in words if w[:STEM_BYTES] in own])]
-    plain = [b" " + b" ".join(words[:400]) + b" " for words in kinds[False] if words]
+    plain = [b" " + b" ".join(words[at:at + SAMPLE_WORDS]) + b" " for words in kinds[False] for at in range(0, len(words), SAMPLE_WORDS)]
     model = CompressionClassifier(_dictionary(apart, TOXIC_DICTIONARY_BYTES), _dictionary(plain, ORDINARY_DICTIONARY_BYTES))
     # Ordinary words that still come out shorter resemble toxic ones by accident; the ordinary dictionary gets them too.
     alike = Counter(w for words in kinds[False] for w in set(words) if model.saving[w])
