@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.functions.time import utc_month_text
+from casewise.operators import encoding as enc
 from casewise.operators.labels import duration_outcome_labels
 from casewise.operators.metrics import binary_metrics
-from casewise.operators.models import white_box
+from casewise.operators.models import white_box, with_label
 from casewise.plans.incident import incident_log
-from casewise.plans.modelling import Prepared, in_fixed_order, score, train_vectors
-from casewise.settings import materialized
+from casewise.plans.modelling import in_fixed_order, score
+from casewise.settings import materialized, new_run_dir
 from casewise.sources.event_log import CASE, OUTCOME
 
 #: Months evaluated at the same time, so that the cluster stays busy between the steps of each fit.
@@ -22,14 +23,12 @@ CONCURRENT_MONTHS = 4
 MEASURES = ("accuracy", "precision", "recall", "f1")
 
 
-def _evaluate(log: DataFrame, cases: DataFrame, month: str) -> tuple[float, ...]:
+def _evaluate(vectors: DataFrame, month: str) -> tuple[float, ...]:
     """Class-1 metrics on the cases that start in ``month``."""
     side = F.when(F.col("end_month") < month, "train").when(F.col("start_month") == month, "test")
-    split = cases.select(CASE, OUTCOME, side.alias("split")).where("split is not null")
-    known = log.join(split.select(CASE), CASE, "left_semi")
-    _, vectors = train_vectors(Prepared(known, split, split))
-    model = white_box().fit(in_fixed_order(vectors.where("split = 'train'")))
-    metrics = binary_metrics(score(model, vectors, "white_box")).first()
+    known = vectors.withColumn("split", side)
+    model = white_box().fit(known.where("split = 'train'"))
+    metrics = binary_metrics(score(model, known, "white_box")).first()
     return tuple(metrics[m] for m in MEASURES)
 
 
@@ -37,6 +36,10 @@ def rolling_month_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC month: sizes of both sides, the accuracy of the most frequent outcome, and the classifier's metrics.
 
     Months without test cases, or without training cases of both outcomes, have no row.
+
+    Cases are encoded once, for all months.  A feature that no training case of a
+    month has gets no weight, so each month's model knows only the vocabulary of
+    its own training cases.
     """
     log = incident_log(spark, data_dir)
     labels = duration_outcome_labels(log).where("case_start is not null and case_end is not null")
@@ -55,8 +58,12 @@ def rolling_month_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         if len(train) == 2:
             usual = int(train[1] > train[0])
             rows.append((month, train.total(), test.total(), test[usual] / test.total()))
+    vocabulary = materialized(enc.feature_vocabulary(log), "vocabulary")
+    encoded = with_label(cases.join(enc.encode_cases_sparse(log, vocabulary), CASE, "left"))
+    vectors = enc.write_vectors(encoded, vocabulary.count(), new_run_dir(spark, "vectors"))
+    vectors = materialized(in_fixed_order(vectors), "ordered_vectors")
     with ThreadPoolExecutor(CONCURRENT_MONTHS) as pool:
-        metrics = pool.map(lambda r: _evaluate(log, cases, r[0]), rows)
+        metrics = pool.map(lambda r: _evaluate(vectors, r[0]), rows)
         rows = [r + m for r, m in zip(rows, metrics)]
     return spark.createDataFrame(
         rows, "month string, n_train bigint, n_test bigint, baseline_accuracy double, " + ", ".join(f"{m} double" for m in MEASURES)
