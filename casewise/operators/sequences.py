@@ -92,7 +92,46 @@ def repeat_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def prefix_features_long(log: DataFrame, max_len: int = DEFAULT_MAX_LEN, exclude=()) -> DataFrame:
+def first_positions(positioned: DataFrame, categorical: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """``(case_id, carried..., feature, first_pos, n_events)``: where each categorical value first occurs in its case.
+
+    ``positioned`` has the rows of :func:`first_events`; ``carried`` are columns
+    that are equal on all events of a case.  A value is present in the prefixes
+    from its first position on.
+    """
+    from casewise.functions.columns import qcol
+    from casewise.operators import encoding as enc
+
+    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), qcol(a).alias("value")) for a in categorical])
+    return (
+        positioned.select(CASE, *carried, "pos", "n_events", F.inline(pairs))
+        .where(F.col("value").isNotNull())
+        .groupBy(CASE, *carried, "attribute", "value")
+        .agg(F.min("pos").alias("first_pos"), F.max("n_events").cast("int").alias("n_events"))
+        .select(CASE, *carried, enc.feature_name(F.col("attribute"), F.col("value")).alias("feature"), "first_pos", "n_events")
+    )
+
+
+def running_statistics(positioned: DataFrame, numeric: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """``(case_id, carried..., prefix_len)`` and the numeric features of each prefix, missing results as 0."""
+    from casewise.operators import encoding as enc
+
+    w = Window.partitionBy(CASE).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    aggs = []
+    for a in numeric:
+        x = enc.numeric_value(a, positioned)
+        aggs += [
+            F.coalesce(F.sum(x).over(w), F.lit(0.0)).alias(f"{a}_sum"),
+            F.coalesce(F.avg(x).over(w), F.lit(0.0)).alias(f"{a}_mean"),
+            F.coalesce(F.min(x).over(w), F.lit(0.0)).alias(f"{a}_min"),
+            F.coalesce(F.max(x).over(w), F.lit(0.0)).alias(f"{a}_max"),
+            F.coalesce(F.stddev_samp(x).over(w), F.lit(0.0)).alias(f"{a}_std"),
+            F.count(x).over(w).alias(f"{a}_count"),
+        ]
+    return positioned.select(CASE, *carried, F.col("pos").cast("int").alias("prefix_len"), *aggs)
+
+
+def prefix_features_long(log: DataFrame, max_len: int = DEFAULT_MAX_LEN, exclude=(), cases: DataFrame | None = None) -> DataFrame:
     """Long-form features ``(case_id, prefix_len, feature, value)`` of every prefix, without
     copying events into each prefix that holds them.
 
@@ -102,45 +141,26 @@ def prefix_features_long(log: DataFrame, max_len: int = DEFAULT_MAX_LEN, exclude
     statistics of prefix ``k`` are running aggregates over positions
     ``1..k``; only the first ``max_len`` events of a case take part, so each
     window partition holds at most ``max_len`` rows however large the case.
+
+    The columns of ``cases``, one row a case, follow on each row.  They are joined
+    to the events, so the many rows of the result are neither exchanged nor sorted.
     """
-    from casewise.functions.columns import qcol
     from casewise.operators import encoding as enc
 
     positioned = first_events(log, max_len)
-    upper = F.col("n_events").cast("int")
+    carried = [c for c in cases.columns if c != CASE] if cases is not None else []
     skip = tuple(enc.NOT_FEATURES) + (CASE, "pos", "n_events") + tuple(exclude)
     categorical, numeric = enc.attribute_kinds(positioned, exclude=skip)
+    if carried:
+        positioned = positioned.join(cases, CASE, "left")
     parts = []
     if categorical:
-        pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), qcol(a).alias("value")) for a in categorical])
-        first = (
-            positioned.select(CASE, "pos", upper.alias("_upper"), F.inline(pairs))
-            .where(F.col("value").isNotNull())
-            .groupBy(CASE, "attribute", "value")
-            .agg(F.min("pos").alias("_first"), F.max("_upper").alias("_upper"))
-        )
-        parts.append(first.select(
-            CASE,
-            F.explode(F.sequence(F.col("_first"), F.col("_upper"))).alias("prefix_len"),
-            enc.feature_name(F.col("attribute"), F.col("value")).alias("feature"),
-            F.lit(1.0).alias("value"),
+        parts.append(first_positions(positioned, categorical, carried).select(
+            CASE, *carried, F.explode(F.sequence("first_pos", "n_events")).alias("prefix_len"), "feature", F.lit(1.0).alias("value")
         ))
     if numeric:
-        w = Window.partitionBy(CASE).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        aggs = []
-        for a in numeric:
-            x = enc.numeric_value(a, positioned)
-            aggs += [
-                F.coalesce(F.sum(x).over(w), F.lit(0.0)).alias(f"{a}_sum"),
-                F.coalesce(F.avg(x).over(w), F.lit(0.0)).alias(f"{a}_mean"),
-                F.coalesce(F.min(x).over(w), F.lit(0.0)).alias(f"{a}_min"),
-                F.coalesce(F.max(x).over(w), F.lit(0.0)).alias(f"{a}_max"),
-                F.coalesce(F.stddev_samp(x).over(w), F.lit(0.0)).alias(f"{a}_std"),
-                F.count(x).over(w).alias(f"{a}_count"),
-            ]
-        wide = positioned.select(CASE, F.col("pos").cast("int").alias("prefix_len"), *aggs)
-        parts.append(enc.numeric_long(wide, numeric, keys=(CASE, "prefix_len")))
+        parts.append(enc.numeric_long(running_statistics(positioned, numeric, carried), numeric, keys=(CASE, *carried, "prefix_len")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select(CASE, "prefix_len", "feature", "value", *carried)

@@ -29,10 +29,7 @@ def case_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefix_features(log: DataFrame, labels: DataFrame, max_len: int = seq.DEFAULT_MAX_LEN) -> DataFrame:
     """Long-form features of each ``(case_id, prefix_len)`` with the whole case's outcome."""
-    long = seq.prefix_features_long(log, max_len)
-    return long.join(labels.select(CASE, OUTCOME), CASE, "left").select(
-        CASE, "prefix_len", "feature", "value", OUTCOME
-    )
+    return seq.prefix_features_long(log, max_len, cases=labels.select(CASE, OUTCOME))
 
 
 def encode_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:

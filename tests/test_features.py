@@ -9,6 +9,8 @@ import statistics
 import pytest
 
 from casewise.operators import encoding as enc
+from casewise.operators.labels import duration_outcome_labels
+from casewise.plans.case_features import prefix_features
 from casewise.operators import sequences as seq
 from casewise.operators import splits as spl
 from casewise.plans import modelling
@@ -254,3 +256,17 @@ def test_attribute_names_with_dots(spark):
     assert renamed == {tuple(r) for r in enc.encode_cases_long(event_log(spark)).collect()}
     assert enc.encode_numeric(log).where("attribute = 'cost.total'").count() > 0
     assert enc.CaseEncoder().fit(log).encode(log).count() == enc.encode_numeric(log).select("case_id").distinct().count()
+
+
+def test_outcomes_join_cases_before_prefixes_are_listed(spark):
+    log = event_log(spark)
+    labels = duration_outcome_labels(log)
+    got = prefix_features(log, labels, 3)
+    want = seq.prefix_features_long(log, 3).join(labels.select("case_id", "outcome"), "case_id", "left")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(got.columns).collect()))
+    joins = []
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    for line in plan.splitlines():
+        if "Join" in line:
+            joins.append(line)
+        assert "explode(sequence" not in line or not joins, plan
