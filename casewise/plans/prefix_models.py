@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewise.functions.columns import qcol
 from casewise.operators import encoding as enc
 from casewise.operators import sequences as seq
 from casewise.operators import splits as spl
@@ -30,14 +31,34 @@ TUNING_PARALLELISM = len(PENALTIES)
 
 
 def prefix_vectors(log: DataFrame, split: DataFrame, max_len: int = seq.DEFAULT_MAX_LEN) -> DataFrame:
-    """Vectors of every ``(case_id, prefix_len)`` with the case's outcome, split and label."""
-    spark, keys = log.sparkSession, [CASE, "prefix_len"]
+    """Vectors of every ``(case_id, prefix_len)`` with the case's outcome, split and label.
+
+    The vocabulary is joined once a case, to the values with their first
+    positions; each prefix then takes those that occur in it.
+    """
+    spark = log.sparkSession
     train_events = log.join(split.where(F.col("split") == "train").select(CASE), CASE, "left_semi")
     vocabulary = materialized(enc.feature_vocabulary(train_events), "vocabulary")
+    size = vocabulary.count()
+    positioned = seq.first_events(log, max_len)
+    categorical, numeric = enc.attribute_kinds(log)
     # Each of the first events ends one prefix.
-    prefixes = seq.first_events(log, max_len).select(CASE, F.col("pos").alias("prefix_len")).join(split.select(CASE, OUTCOME, "split"), CASE)
-    entries = enc.placed_features(seq.prefix_features_long(log, max_len), vocabulary, keys)
-    return enc.write_vectors(with_label(prefixes.join(entries, keys, "left")), vocabulary.count(), new_run_dir(spark, "prefix_vectors"))
+    prefixes = seq.running_statistics(positioned, numeric).join(split.select(CASE, OUTCOME, "split"), CASE)
+    names = enc.numeric_feature_names(numeric)
+    cells = F.array(*[
+        F.struct(F.lit(size - len(names) + i).alias("index"), qcol(name).cast("double").alias("value")) for i, name in enumerate(names)
+    ]) if names else F.array().cast("array<struct<index:int,value:double>>")
+    entries = F.filter(cells, lambda c: c["value"] != 0.0)
+    if categorical:
+        placed = seq.first_positions(positioned, categorical).join(vocabulary.select("feature", "index"), "feature")
+        present = placed.groupBy(CASE).agg(F.sort_array(F.collect_list(F.struct("index", "first_pos"))).alias("_present"))
+        prefixes = prefixes.join(present, CASE, "left")
+        shown = F.filter(F.coalesce("_present", F.array()), lambda p: p["first_pos"] <= F.col("prefix_len"))
+        entries = F.concat(F.transform(shown, lambda p: F.struct(p["index"].alias("index"), F.lit(1.0).alias("value"))), entries)
+    vectors = prefixes.select(CASE, "prefix_len", OUTCOME, "split", entries.alias("_entries")).select(
+        CASE, "prefix_len", OUTCOME, "split", F.col("_entries.index").alias("indices"), F.col("_entries.value").alias("values")
+    )
+    return enc.write_vectors(with_label(vectors), size, new_run_dir(spark, "prefix_vectors"))
 
 
 def _accuracy(scored: DataFrame) -> float:
