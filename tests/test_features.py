@@ -11,6 +11,7 @@ import pytest
 from casewise.operators import encoding as enc
 from casewise.operators.labels import duration_outcome_labels
 from casewise.plans.case_features import prefix_features
+from casewise.plans.prefix_models import prefix_vectors
 from casewise.operators import sequences as seq
 from casewise.operators import splits as spl
 from casewise.plans import modelling
@@ -270,3 +271,20 @@ def test_outcomes_join_cases_before_prefixes_are_listed(spark):
         if "Join" in line:
             joins.append(line)
         assert "explode(sequence" not in line or not joins, plan
+
+
+def test_prefix_vectors_hold_the_features_of_each_prefix(spark, monkeypatch):
+    log = event_log(spark)
+    split = duration_outcome_labels(log).select("case_id", "outcome", F.lit("train").alias("split"))
+    names = {r["index"]: r["feature"] for r in enc.feature_vocabulary(log).collect()}
+    want = {}
+    for r in seq.prefix_features_long(log, 3).collect():
+        want.setdefault((r["case_id"], r["prefix_len"]), {})[r["feature"]] = r["value"]
+    # The vectors come straight from the cases, not from a row for each feature of each prefix.
+    monkeypatch.setattr(seq, "prefix_features_long", None)
+    got = {}
+    for r in prefix_vectors(log, split, 3).collect():
+        v = r["features"]
+        assert list(v.indices) == sorted(v.indices) and v.size == len(names)
+        got[r["case_id"], r["prefix_len"]] = {names[i]: x for i, x in zip(v.indices, v.values)}
+    assert got == want
