@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from casewise.operators import explain as xpl
@@ -275,3 +276,10 @@ def test_a_forest_without_splits_explains_nothing(explained):
     leaf = {"left": np.array([-1]), "right": np.array([-1]), "feature": np.array([-1]), "threshold": np.zeros(1), "value": np.ones(1)}
     got = xpl.explain_cases(cases, xpl.leaf_paths([leaf]), bg, vocabulary).collect()
     assert {(r["case_id"], r["feature"]) for r in got} == want.keys() and {r["shap_value"] for r in got} == {0.0}
+
+
+def test_cases_become_dense_a_few_at_a_time():
+    at, values = [np.array([1])] * 1100 + [None], [np.array([2.0])] * 1100 + [np.array([3.0, 4.0])]
+    parts = list(xpl._dense_rows([pd.DataFrame({"_at": at, "_values": values})], 2))
+    assert max(len(rows) for _, rows in parts) <= xpl.DENSE_ROWS
+    assert np.vstack([rows for _, rows in parts]).tolist() == [[0.0, 2.0]] * 1100 + [[3.0, 4.0]]
