@@ -283,3 +283,13 @@ def test_cases_become_dense_a_few_at_a_time():
     parts = list(xpl._dense_rows([pd.DataFrame({"_at": at, "_values": values})], 2))
     assert max(len(rows) for _, rows in parts) <= xpl.DENSE_ROWS
     assert np.vstack([rows for _, rows in parts]).tolist() == [[0.0, 2.0]] * 1100 + [[3.0, 4.0]]
+
+
+def test_perturbed_copies_are_scored_as_full_rows():
+    inner = {"left": np.array([1, -1, 3, -1, -1]), "right": np.array([2, -1, 4, -1, -1]), "feature": np.array([0, -1, 2, -1, -1])}
+    trees = [inner | {"threshold": np.array([0.5, 0, t, 0, 0]), "value": np.array([0, 0.1, 0, 0.4, 0.9])} for t in (-1.0, 2.0)]
+    trees.append({"left": np.array([-1]), "right": np.array([-1]), "feature": np.array([-1]), "threshold": np.zeros(1), "value": np.array([0.3])})
+    x, shown = np.array([1.0, 0.0, 3.0, -2.0]), np.array([0, 2, 3])
+    keep = np.array([[a, b, c] for a in (0, 1) for b in (0, 1) for c in (0, 1)], dtype=float)
+    want = [xpl.forest_probability(trees, np.array([a, 0.0, 3 * b, -2 * c])) for a, b, c in keep]
+    assert xpl.kept_probabilities(xpl.forest_steps(trees), x, shown, keep) == pytest.approx(want, abs=1e-12)
