@@ -309,19 +309,23 @@ def encode_cases_sparse(log: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return placed_features(encode_cases_long(log), vocabulary)
 
 
-def write_vectors(entries: DataFrame, size: int, path: str) -> DataFrame:
+def write_vectors(entries: DataFrame, size: int, path: str, apart: str | None = None) -> DataFrame:
     """``entries`` written to ``path`` and read back with ``indices`` and ``values`` as one vector column, ``features``.
 
     A file holds a vector as a struct of its kind (0 for sparse), size, indices
     and values, so vectors are made from plain columns without a vocabulary in
     memory.  Null indices give a vector of zeros.  Rows are dealt evenly, as
-    models read them again and again.
+    models read them again and again.  With ``apart``, a column of few values, rows
+    stay where they are, and each value gets its own files, so that its rows are
+    read without the others.
     """
     empty = lambda name, kind: F.coalesce(name, F.array().cast(f"array<{kind}>")).alias(name)
     vector = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"), empty("indices", "int"), empty("values", "double"))
     others = entries.drop("indices", "values")
     parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries.repartition(parts, *map(qcol, others.columns)).select(*map(qcol, others.columns), vector.alias("features")).write.mode("overwrite").parquet(path)
+    dealt = entries if apart else entries.repartition(parts, *map(qcol, others.columns))
+    rows = dealt.select(*map(qcol, others.columns), vector.alias("features"))
+    rows.write.mode("overwrite").partitionBy(*([apart] if apart else [])).parquet(path)
     schema = StructType([*others.schema.fields, StructField("features", VectorUDT())])
     return entries.sparkSession.read.schema(schema).parquet(path)
 

@@ -28,6 +28,9 @@ PENALTIES = (0.1, 0.01, 0.001)
 # Candidate models fitted at once; each fit is a chain of small distributed jobs,
 # so running them side by side keeps the executors busy between iterations.
 TUNING_PARALLELISM = len(PENALTIES)
+# Each fit holds its own copy of the training vectors.  Above this number of them
+# the executors are busy with one fit, and several copies would not fit into memory.
+SIDE_BY_SIDE_ROWS = 5_000_000
 
 
 def prefix_vectors(log: DataFrame, split: DataFrame, max_len: int = seq.DEFAULT_MAX_LEN) -> DataFrame:
@@ -58,7 +61,7 @@ def prefix_vectors(log: DataFrame, split: DataFrame, max_len: int = seq.DEFAULT_
     vectors = prefixes.select(CASE, "prefix_len", OUTCOME, "split", entries.alias("_entries")).select(
         CASE, "prefix_len", OUTCOME, "split", F.col("_entries.index").alias("indices"), F.col("_entries.value").alias("values")
     )
-    return enc.write_vectors(with_label(vectors), size, new_run_dir(spark, "prefix_vectors"))
+    return enc.write_vectors(with_label(vectors), size, new_run_dir(spark, "prefix_vectors"), apart="split")
 
 
 def _accuracy(scored: DataFrame) -> float:
@@ -74,8 +77,8 @@ def _scored(model, vectors: DataFrame) -> DataFrame:
 def tune_penalty(train: DataFrame, validation: DataFrame, penalties=PENALTIES):
     """The white-box model whose penalty scores best on ``validation``.
 
-    Candidates are fitted concurrently on ``train`` and compared by accuracy;
-    a tie goes to the penalty listed first.
+    Candidates are fitted on ``train``, concurrently while it is small, and compared
+    by accuracy; a tie goes to the penalty listed first.
     """
     estimator = white_box()
     maps = [{estimator.regParam: reg} for reg in penalties]
@@ -86,7 +89,8 @@ def tune_penalty(train: DataFrame, validation: DataFrame, penalties=PENALTIES):
         return index, model, _accuracy(_scored(model, validation))
 
     models = estimator.fitMultiple(train, maps)
-    with ThreadPoolExecutor(max_workers=min(TUNING_PARALLELISM, len(maps))) as pool:
+    at_once = min(TUNING_PARALLELISM, len(maps)) if train.count() <= SIDE_BY_SIDE_ROWS else 1
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         for index, model, acc in pool.map(lambda _: fit_next(models), range(len(maps))):
             fitted[index] = (model, acc)
     best, best_acc = None, -1.0

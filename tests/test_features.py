@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import math
 import statistics
+import time
+from types import SimpleNamespace
 
 import pytest
 
@@ -14,7 +16,7 @@ from casewise.plans.case_features import prefix_features
 from casewise.plans.prefix_models import prefix_vectors
 from casewise.operators import sequences as seq
 from casewise.operators import splits as spl
-from casewise.plans import modelling
+from casewise.plans import modelling, prefix_models
 from pyspark.sql import functions as F
 from tests.logs import LOG_ROWS, event_log, is_nan
 
@@ -288,3 +290,28 @@ def test_prefix_vectors_hold_the_features_of_each_prefix(spark, monkeypatch):
         assert list(v.indices) == sorted(v.indices) and v.size == len(names)
         got[r["case_id"], r["prefix_len"]] = {names[i]: x for i, x in zip(v.indices, v.values)}
     assert got == want
+
+
+class Fits:
+    """Stands in for the fits of three candidates and counts how many run at once."""
+
+    def __init__(self):
+        self.left, self.running, self.most = iter(range(3)), 0, 0
+
+    def __next__(self):
+        index = next(self.left)
+        self.running += 1
+        self.most = max(self.most, self.running)
+        time.sleep(0.2)
+        self.running -= 1
+        return index, index
+
+
+def test_many_training_vectors_are_held_by_one_fit_at_a_time(spark, monkeypatch):
+    fits = Fits()
+    monkeypatch.setattr(prefix_models, "white_box", lambda: SimpleNamespace(regParam="reg", fitMultiple=lambda train, maps: fits))
+    monkeypatch.setattr(prefix_models, "_scored", lambda model, vectors: model)
+    monkeypatch.setattr(prefix_models, "_accuracy", lambda model: (0.5, 0.9, 0.9)[model])
+    monkeypatch.setattr(prefix_models, "SIDE_BY_SIDE_ROWS", 2)
+    assert prefix_models.tune_penalty(spark.range(3), None) == 1
+    assert fits.most == 1
